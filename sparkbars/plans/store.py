@@ -13,9 +13,9 @@ from sparkbars.functions.columns import latest_per_key
 from sparkbars.operators import maintenance, returns, validation
 from sparkbars.operators.gaps import missing_ranges
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
-from sparkbars.session import scratch_path
+from sparkbars.session import prepare, scratch_path
 from sparkbars.sources import storage
-from sparkbars.sources.tables import Tables
+from sparkbars.sources.tables import Tables, as_instants
 
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
 DEFAULT_AS_OF = "2024-09-01 00:00:00"
@@ -304,3 +304,28 @@ def migrate_table(spark: SparkSession, table_dir: str, to_version: int | None =
     path = path or scratch_path(spark, "migrated")
     storage.write_bars(df, path, "month")
     return spark.read.parquet(path)
+
+
+def incremental_ingest(
+    spark: SparkSession, table_dir: str, path: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
+    """Keep a month-partitioned bar store current from landed bar records read as a stream.
+
+    The landed ``price_bars`` records are streamed (``availableNow``), each
+    micro-batch merged idempotently into the store with the largest ``seq``
+    winning, and one update-log row written per batch id. Started again on the
+    same ``path`` the stream resumes from its checkpoint and merges only
+    records landed since. Returns the final store.
+    """
+    from sparkbars.streaming import bar_store
+
+    prepare(spark)
+    source = f"{table_dir.rstrip('/')}/price_bars.parquet"
+    schema = spark.read.parquet(source).schema
+    base = path or scratch_path(spark, "incremental")
+    records = as_instants(bar_store.landed_stream(spark, source, schema, files_per_trigger))
+    query = bar_store.keep_store_current(
+        records, f"{base}/store", f"{base}/update_log", f"{base}/checkpoint", BAR_KEY, "seq", STORE_COLS
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/store").select(*STORE_COLS)
