@@ -43,10 +43,12 @@ def clean_prints(ticks: DataFrame) -> DataFrame:
     )
 
 
-def ticks_to_bars(prints: DataFrame, interval: str = "1h", keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def ticks_to_bars(prints: DataFrame, interval: str = "1h", keys: Sequence[str] = ("symbol",),
+                  extra: Sequence[Column] = ()) -> DataFrame:
     """Tumbling OHLC bars per key: open of the earliest print (ties: smallest trade_id),
-    close of the latest (ties: largest trade_id), max/min price, summed size, print count.
-    The timestamp is always the bucket start; empty buckets are absent."""
+    close of the latest (ties: largest trade_id), max/min price, summed size, print count,
+    and any ``extra`` aggregates. The timestamp is always the bucket start; empty
+    buckets are absent."""
     order = F.struct(F.col("ts_event"), F.col("trade_id"))
     return (
         prints.withColumn("timestamp", bucket_start(F.col("ts_event"), interval))
@@ -58,10 +60,18 @@ def ticks_to_bars(prints: DataFrame, interval: str = "1h", keys: Sequence[str] =
             F.max_by("price", order).alias("close"),
             F.sum("size").alias("volume"),
             F.count(F.lit(1)).alias("trade_count"),
+            *extra,
         )
     )
 
 
+def quoted_spread_bps() -> Column:
+    """Relative quoted spread of a print's book in basis points (null without a two-sided book)."""
+    bid, ask = F.col("bid_px"), F.col("ask_px")
+    mid = (bid + ask) / F.lit(2.0)
+    return F.when(bid.isNotNull() & ask.isNotNull() & (mid > 0), (ask - bid) / mid * F.lit(10000.0))
+
+
 def resample_bars(bars: DataFrame, every: str = "1d", keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Coarser bars from finer ones: first open, max high, min low, last close, sums and bar count."""
     return (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkbars.operators import anomalies, bars
+from sparkbars.operators import anomalies, bars, returns
+
 from sparkbars.plans.common import smallest_value, tick_bars
 from sparkbars.sources.tables import Tables
 
@@ -79,9 +80,15 @@ def largest_moves(spark: SparkSession, table_dir: str, k: int = 8) -> DataFrame:
     return df.select("symbol", "rank", "timestamp", (F.col("r") * 10000).alias("move_bps"), "close")
 
 
-def panel_features(spark: SparkSession, table_dir: str, min_bars: int = 300) -> DataFrame:
-    """Minute-bar features and a labelled 30-bar forward return for active symbol-days."""
-    minute = tick_bars(Tables(spark, table_dir), "1m")
+def minute_panel(t: Tables, min_bars: int = 300) -> DataFrame:
+    """Minute bars of active symbol-days (``min_bars`` or more bars that UTC day) with features.
+
+    Backward returns over 1, 5, 30 and 60 bars, volume and price over their
+    30- and 60-bar means, range, 30-bar volatility, 14-bar RSI, the 30-bar mean
+    quoted spread in basis points and the 30-bar forward return. Rolling values
+    need a full frame. All frames are row windows over one symbol's minutes.
+    """
+    minute = bars.ticks_to_bars(bars.clean_prints(t.ticks), "1m", extra=[F.avg(bars.quoted_spread_bps()).alias("_spread")])
     day = Window.partitionBy("symbol", F.to_date("timestamp"))
     kept = minute.withColumn("_n", F.count(F.lit(1)).over(day)).where(F.col("_n") >= min_bars)
     w = Window.partitionBy("symbol").orderBy("timestamp")
@@ -103,9 +110,16 @@ def panel_features(spark: SparkSession, table_dir: str, min_bars: int = 300) ->
             ),
             "range_pct": F.try_divide(F.col("high") - F.col("low"), F.col("close")),
             "vol_30": F.when(F.count("ret_1").over(frame(30)) == 30, F.stddev_samp("ret_1").over(frame(30))),
+            "spread_bps": F.avg("_spread").over(frame(30)),
             "fwd_ret_30": F.try_divide(F.lead("close", 30).over(w), F.col("close")) - 1,
         }
     )
+    return returns.moving_indicators(df, ["symbol"]).drop("_n", "_spread", "sma_20", "sma_50")
+
+
+def panel_features(spark: SparkSession, table_dir: str, min_bars: int = 300) -> DataFrame:
+    """Minute-bar features and a labelled 30-bar forward return for active symbol-days."""
+    df = minute_panel(Tables(spark, table_dir), min_bars)
     label = (
         F.when(F.col("fwd_ret_30").isNull(), F.lit(None))
         .when(F.col("fwd_ret_30") > 0.001, 1)
