@@ -100,7 +100,8 @@ def export_csv(
         cols.append("volatility")
     path = path or scratch_path(spark, "csv")
     storage.export_csv(bars, path, cols, gzip)
-    schema = bars.select(*cols).schema
+    # The symbol is the partition folder; declaring it keeps its type and column.
+    schema = bars.select("symbol", *cols).schema
     back = spark.read.option("header", True).schema(schema).csv(path)
     return back.select("symbol", *cols)
 
