@@ -21,6 +21,27 @@ def ingest_exchange_records(spark: SparkSession, table_dir: str) -> DataFrame:
     return futures.exchange_records(Tables(spark, table_dir).contract_bars)
 
 
+# The newest snapshot of every instrument definition, in plain SQL.
+LATEST_DEFINITIONS_SQL = """
+SELECT DISTINCT d.instrument_id, d.raw_symbol, d.instrument_class, d.underlying,
+       d.expiration, d.strike_price, d.snapshot_date
+FROM instrument_defs d
+JOIN (SELECT instrument_id, max(snapshot_date) AS newest FROM instrument_defs GROUP BY instrument_id) n
+  ON d.instrument_id = n.instrument_id AND d.snapshot_date = n.newest
+"""
+
+# Last published open interest (statistic type 9) per contract and UTC day, in plain SQL.
+DAILY_OPEN_INTEREST_SQL = """
+SELECT symbol,
+       CAST(ts_event AS DATE) AS date,
+       CAST(first(quantity ORDER BY ts_event DESC NULLS LAST, ts_recv DESC NULLS LAST, quantity DESC) AS BIGINT)
+           AS open_interest
+FROM exchange_stats
+WHERE stat_type = 9 AND quantity IS NOT NULL
+GROUP BY symbol, CAST(ts_event AS DATE)
+"""
+
+
 def latest_definitions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Newest snapshot of every instrument definition."""
     return futures.latest_definitions(Tables(spark, table_dir).instrument_defs)

@@ -11,6 +11,29 @@ from sparkbars.plans.common import smallest_value, tick_bars
 from sparkbars.sources.tables import Tables
 
 
+# Hourly trade bars in plain SQL over the ticks table: the same result as
+# ticks_to_bars with its default interval, for checking it with another engine.
+HOURLY_TRADE_BARS_SQL = """
+WITH prints AS (
+    SELECT trim(symbol) AS symbol, ts_event, trade_id, price, size
+    FROM ticks
+    WHERE price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY ts_event, ts_recv) = 1
+)
+SELECT
+    symbol,
+    date_trunc('hour', ts_event) AS timestamp,
+    first(price ORDER BY ts_event, trade_id) AS open,
+    max(price) AS high,
+    min(price) AS low,
+    first(price ORDER BY ts_event DESC, trade_id DESC) AS close,
+    CAST(sum(size) AS BIGINT) AS volume,
+    count(*) AS trade_count
+FROM prints
+GROUP BY symbol, date_trunc('hour', ts_event)
+"""
+
+
 def ticks_to_bars(spark: SparkSession, table_dir: str, interval: str = "1h") -> DataFrame:
     """Hourly (by default) OHLCV bars with trade counts per symbol."""
     return tick_bars(Tables(spark, table_dir), interval)
