@@ -172,6 +172,11 @@ def adjust_ratio(spark: SparkSession, table_dir: str) -> DataFrame:
     return _adjusted(Tables(spark, table_dir), "ratio").select(*ADJ_OUT)
 
 
+def adjust_none(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Front series stitched at volume-crossover roll dates without adjustment: adjusted prices equal raw prices."""
+    return _adjusted(Tables(spark, table_dir), "none").select(*ADJ_OUT)
+
+
 def continuous_contract(spark: SparkSession, table_dir: str, method: str = "additive") -> DataFrame:
     """Back-adjusted continuous series per product with roll dates flagged."""
     out = _adjusted(Tables(spark, table_dir), method)
