@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.operators import factors, instruments
 from sparkbars.plans.ticks import minute_panel
+from sparkbars.session import scratch_path
 from sparkbars.sources.tables import Tables
 
 # Provider spellings of asset classes and the class they mean.
@@ -57,4 +58,8 @@ def factor_returns(spark: SparkSession, table_dir: str, min_bars: int = ACTIVE_M
     """Factor returns and their correlations, sector returns, turnover and spread cost of the weighted portfolio."""
     scored = _scored_panel(Tables(spark, table_dir), min_bars, min_names)
     weighted = factors.portfolio_weights(scored, "timestamp", "sector", cap)
-    return factors.factor_report(weighted, "fwd_ret_30")
+    # The report reads the weighted panel three times (positions, sectors, turnover);
+    # staging it once in the shared folder keeps the tick scan and windows from running thrice.
+    staged = scratch_path(spark, "factor-weights")
+    weighted.select(*WEIGHT_COLUMNS, "fwd_ret_30", "spread_bps").write.parquet(staged)
+    return factors.factor_report(spark.read.parquet(staged), "fwd_ret_30")
