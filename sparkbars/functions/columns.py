@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 
 SEVERITY_ORDER = {"INFO": 0, "WARNING": 1, "ERROR": 2, "CRITICAL": 3}
 
+# Largest row count a join side may have to be shipped whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting (at most ``max_rows + 1`` rows of) the side.
+
+    Calendars, rule tables, universes and touched-partition lists are small by
+    nature, but they come from callers; a side above the bound is left to a
+    shuffle join instead of being copied to every executor.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
 
 def col_or_lit(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

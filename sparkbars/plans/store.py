@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.functions.columns import latest_per_key
+from sparkbars.functions.columns import broadcast_if_small, latest_per_key
 from sparkbars.operators import maintenance, returns, validation
 from sparkbars.operators.gaps import missing_ranges
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
@@ -172,7 +172,7 @@ def full_refresh(spark: SparkSession, table_dir: str, cutoff: str = DEFAULT_CUTO
     )
     touched = spark.createDataFrame([tuple(r) for r in touched_rows], "year int, month int")
     new = storage.with_time_partitions(result.select(*STORE_COLS), "month").join(
-        F.broadcast(touched), ["year", "month"], "left_semi"
+        broadcast_if_small(touched), ["year", "month"], "left_semi"
     )
     staged = scratch_path(spark, "refresh-stage")
     storage.write_partitioned(new, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
