@@ -44,13 +44,14 @@ def preset_name(asset_class: Column) -> Column:
 def with_preset(df: DataFrame, asset_class: str = "asset_class") -> DataFrame:
     """Attach the preset name and its thresholds as columns."""
     df = df.withColumn("preset", preset_name(F.col(asset_class)))
+    params = {}
     for i, name in enumerate(PARAM_NAMES):
         expr = None
         for preset, values in PRESETS.items():
             cond = F.col("preset") == preset
             expr = F.when(cond, F.lit(values[i])) if expr is None else expr.when(cond, F.lit(values[i]))
-        df = df.withColumn(name, expr)
-    return df
+        params[name] = expr
+    return df.withColumns(params)
 
 
 def with_default_params(df: DataFrame, **overrides) -> DataFrame:
