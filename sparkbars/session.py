@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,21 +17,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
-    Uses ``spark.checkpoint.dir`` as the cluster configures it. Only when it
-    is unset (local runs and tests) a fresh folder under the system temporary
-    directory is chosen and registered.
+    Uses ``spark.checkpoint.dir`` or else the folder given to
+    ``SparkContext.setCheckpointDir``. With neither, a local session gets a new
+    temporary folder; on a cluster that is an error, because executors
+    wouldn't see each other's files there.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    import tempfile
-
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="sparkbars-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    context.setCheckpointDir(path)
     return path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint root for one run's output."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
