@@ -2,15 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkbars.llm.decontamination import benchmark_hits
+from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.near_duplicates import near_duplicates
+from sparkbars.llm.sharding import shard_documents
+from sparkbars.llm.toxicity import fit_lexicon, toxicity_score
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/{name}.parquet")
 
 
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of all ids, which no label is learned from."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5 == 0
+
+
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_duplicates(_table(spark, table_dir, "documents"), shingle=4, percent=80)
+
+
+def toxic_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fifth."""
+    docs = _table(spark, table_dir, "documents")
+    lexicon = fit_lexicon(docs, _table(spark, table_dir, "labels").where(~_held_out()))
+    return docs.select("doc_id", _held_out().alias("held_out"), toxicity_score(lexicon).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def benchmark_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Words and items of the benchmark that occur in each document."""
+    hits = benchmark_hits(_table(spark, table_dir, "documents"), _table(spark, table_dir, "benchmark"))
+    digest = F.sha2(F.concat_ws(",", "items"), 256)
+    return hits.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many words of each document go into the training mix."""
+    return mix_sources(_table(spark, table_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The shard of every document; no shard is over 64 MB."""
+    return shard_documents(_table(spark, table_dir, "documents"))
