@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkbars.llm.decontamination import benchmark_hits
 from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.near_duplicates import near_duplicates
+from sparkbars.llm.repeated_passages import repeated_passages
 from sparkbars.llm.sharding import shard_documents
 from sparkbars.llm.toxicity import fit_lexicon, toxicity_score
 
@@ -50,3 +51,15 @@ def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
     """The shard of every document; no shard is over 64 MB."""
     return shard_documents(_table(spark, table_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bytes of each document that repeat a 200-byte string found elsewhere."""
+    found = repeated_passages(_table(spark, table_dir, "documents"), length=200)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (n, s) -> n + s.stop - s.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "kept_sha256",
+    )
