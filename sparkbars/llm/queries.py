@@ -9,6 +9,7 @@ from sparkbars.llm.decontamination import benchmark_hits
 from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.near_duplicates import near_duplicates
 from sparkbars.llm.repeated_passages import repeated_passages
+from sparkbars.llm.secrets import find_secrets
 from sparkbars.llm.sharding import shard_documents
 from sparkbars.llm.toxicity import fit_lexicon, toxicity_score
 
@@ -63,3 +64,15 @@ def repeated_text(spark: SparkSession, table_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         "kept_sha256",
     )
+
+
+def secrets_in_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the three common kinds, and where all of them stand."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
+
+    found = find_secrets(_table(spark, table_dir, "documents"))
+    counts = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    base = "filter(spans, s -> s.kind IN ('assign', 'access', 'hex'))"
+    return found.select("doc_id", *counts, F.sha2(F.expr(listed(base)), 256).alias("base_sha256"), F.expr(listed("spans")).alias("spans"))

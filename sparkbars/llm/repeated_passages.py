@@ -59,7 +59,7 @@ def _parser(length: int):
                 cut = np.flatnonzero((np.diff(at[starts]) != 0) | (np.diff(row[starts]) != 0)) + 1
                 lo, hi = starts[np.concatenate([[0], cut])], starts[np.concatenate([cut, [len(starts)]]) - 1]
                 phrase = mix(range_hashes(total, lo, hi + length) + (at[lo] - lo).astype(np.uint64))
-                own = batch.take(pa.array(first_row + row[lo]))
+                own = batch.select(["doc_id", "text_key"]).take(pa.array(first_row + row[lo]))
                 base = offsets[:-1][row[lo]]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -93,7 +93,7 @@ def _starts(length: int):
                 place = np.repeat(lo - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
                 row, trigger = np.repeat(row, size), np.repeat(np.array([p["trigger"] for _, p in own]), size)
                 starts = offsets[row] + place
-                named = batch.take(pa.array(first_row + row))
+                named = batch.select(["doc_id", "text_key"]).take(pa.array(first_row + row))
                 yield pa.RecordBatch.from_arrays(
                     [
                         named.column("doc_id"),
