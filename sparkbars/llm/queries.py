@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkbars.llm.decontamination import benchmark_hits
 from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.near_duplicates import near_duplicates
+from sparkbars.llm.neighbours import nearest_neighbours
 from sparkbars.llm.repeated_passages import repeated_passages
 from sparkbars.llm.secrets import find_secrets
 from sparkbars.llm.sharding import shard_documents
@@ -76,3 +77,9 @@ def secrets_in_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     counts = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     base = "filter(spans, s -> s.kind IN ('assign', 'access', 'hex'))"
     return found.select("doc_id", *counts, F.sha2(F.expr(listed(base)), 256).alias("base_sha256"), F.expr(listed("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, table_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
