@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -133,46 +133,20 @@ def _block_confirmer(shingle: int, percent: int):
     return confirm
 
 
-def near_duplicates(
-    docs: DataFrame, *, shingle: int = 5, percent: int = 80, bands: int = 24, rows: int = 4
+def link_alike(
+    in_bucket: DataFrame, texts_of: Callable[[DataFrame], DataFrame], more_links: DataFrame | None, *, shingle: int, percent: int
 ) -> DataFrame:
-    """Link documents whose sets of word shingles overlap, and name each linked group.
+    """(node, root) for the nodes that are linked with a smaller one, over any number of links.
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Words are runs
-    without ASCII white space, lower-cased in A-Z. Two documents are linked if their
-    distinct ``shingle``-word shingles satisfy ``100 * |A and B| >= percent * |A or B|``.
-
-    Texts with the same set become one node. Bands of ``rows`` minima propose candidates: at a similarity
-    ``s`` a pair is missed with probability ``(1 - s**rows)**bands``, 3e-6 at 0.8.
-    Each bucket's members are first compared with the smallest one. Where a bucket
-    still holds several components, its other members are compared with all of it in
-    blocks, so no link within a bucket is lost and no bucket is gathered in one task.
+    ``in_bucket`` has distinct (node, bucket) rows. ``texts_of`` takes the nodes that share a bucket with others and returns their
+    ``node``, ``text`` and ``bands``, the buckets in order. Nodes of one bucket are linked if their shingle sets are alike.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id``
-    reachable over links) and ``kept`` (true for that document). A text that is null or
-    has no words has no shingles and stands alone. Rows that repeat a ``doc_id`` are the
-    same document and share its links. A row without ``doc_id`` has no component and is kept.
+    Each bucket's members are first compared with the smallest one. Where a bucket still holds several components, its other members
+    are compared with all of it in blocks. So no link within a bucket is lost, and no bucket is gathered in one task.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    sketches = staged(
-        keyed.mapInArrow(
-            _sketcher(shingle, bands, rows),
-            "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>",
-        ),
-        "sketches",
-    )
-    usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    least = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("s"))
-    sets = staged(least.select("set_a", "set_b", F.col("s.doc_id").alias("node"), "s.text_key", "s.bands"), "sets")
-
-    in_bucket = sets.select("node", F.explode("bands").alias("bucket"))
     heads = in_bucket.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
     buckets = staged(in_bucket.join(heads, "bucket"), "buckets")
-    wanted = buckets.select("node").distinct().join(sets, "node").select("node", "text_key", "bands")
-    texts = staged(
-        keyed.withColumnRenamed("doc_id", "node").join(wanted, ["node", "text_key"]).dropDuplicates(["node", "text_key"]),
-        "texts",
-    )
+    texts = staged(texts_of(buckets.select("node").distinct()), "texts")
 
     pairs = buckets.where("head <> node").select("head", "node").distinct()
     parts = pairs.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
@@ -185,10 +159,7 @@ def near_duplicates(
         .sortWithinPartitions("head", "part", F.col("node") != F.col("head"))
         .mapInArrow(_head_confirmer(shingle, percent), "a long, b long")
     )
-    owners = usable.join(sets.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select("doc_id", "node")
-    split = owners.groupBy("doc_id").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    same_id = owners.join(split.select("doc_id"), "doc_id").toDF("a", "b")
-    first = connected_components(close.unionByName(same_id))
+    first = connected_components(close if more_links is None else close.unionByName(more_links))
 
     rooted = buckets.where("size > 2").join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
     head_roots = rooted.where("node = head").select("bucket", F.col("root").alias("head_root"))
@@ -198,10 +169,10 @@ def near_duplicates(
         .join(head_roots, "bucket")
         .withColumn("parts", F.ceil(F.col("size") / BLOCK_ROWS))
     )
-    held = open_rows.select("bucket", F.expr("pmod(xxhash64(node), parts)").alias("part"), "node", "root", F.lit(False).alias("probe"))
-    probes = open_rows.where("root <> head_root").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "node", "root", F.lit(True).alias("probe")
-    )
+    part = F.expr("pmod(xxhash64(node), parts)").alias("part")
+    held = open_rows.select("bucket", part, "node", "root", F.lit(False).alias("probe"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    probes = open_rows.where("root <> head_root").select("bucket", every_part, "node", "root", F.lit(True).alias("probe"))
     rest = (
         held.unionByName(probes)
         .join(texts, "node")
@@ -210,14 +181,55 @@ def near_duplicates(
         .sortWithinPartitions("bucket", "part", "probe")
         .mapInArrow(_block_confirmer(shingle, percent), "a long, b long")
     )
-    second = connected_components(rest)
-    roots = (
-        sets.select("set_a", "set_b", "node")
-        .join(first, "node", "left")
-        .select("set_a", "set_b", F.coalesce("root", "node").alias("node"))
-        .join(second, "node", "left")
-        .select("set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
+    second = connected_components(rest).toDF("root", "top")
+    return (
+        first.join(second, "root", "left")
+        .select("node", F.coalesce("top", "root").alias("root"))
+        .unionByName(second.toDF("node", "root").join(first, "node", "left_anti"))
     )
+
+
+def near_duplicates(
+    docs: DataFrame, *, shingle: int = 5, percent: int = 80, bands: int = 24, rows: int = 4
+) -> DataFrame:
+    """Link documents whose sets of word shingles overlap, and name each linked group.
+
+    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Words are runs
+    without ASCII white space, lower-cased in A-Z. Two documents are linked if their
+    distinct ``shingle``-word shingles satisfy ``100 * |A and B| >= percent * |A or B|``.
+
+    Texts with the same set become one node. Bands of ``rows`` minima propose candidates: at a similarity
+    ``s`` a pair is missed with probability ``(1 - s**rows)**bands``, 3e-6 at 0.8. ``link_alike`` confirms them.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id``
+    reachable over links) and ``kept`` (true for that document). A text that is null or
+    has no words has no shingles and stands alone. Rows that repeat a ``doc_id`` are the
+    same document and share its links. A row without ``doc_id`` has no component and is kept.
+    """
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    sketches = staged(
+        keyed.mapInArrow(
+            _sketcher(shingle, bands, rows),
+            "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>",
+        ),
+        "sketches",
+    )
+    usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    least = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("s"))
+    sets = staged(least.select("set_a", "set_b", F.col("s.doc_id").alias("node"), "s.text_key", "s.bands"), "sets")
+
+    owners = usable.join(sets.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select("doc_id", "node")
+    split = owners.groupBy("doc_id").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
+    same_id = owners.join(split.select("doc_id"), "doc_id").toDF("a", "b")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = nodes.join(sets, "node").select("node", "text_key", "bands")
+        named = keyed.withColumnRenamed("doc_id", "node")
+        return named.join(wanted, ["node", "text_key"]).dropDuplicates(["node", "text_key"])
+
+    in_bucket = sets.select("node", F.explode("bands").alias("bucket"))
+    linked = link_alike(in_bucket, texts_of, same_id, shingle=shingle, percent=percent)
+    roots = sets.join(linked, "node", "left").select("set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
     return (
         sketches.join(roots, ["set_a", "set_b"], "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))

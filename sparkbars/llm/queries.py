@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbars.llm.copied_paragraphs import copied_paragraphs
 from sparkbars.llm.decontamination import benchmark_hits
 from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.near_duplicates import near_duplicates
 from sparkbars.llm.neighbours import nearest_neighbours
+from sparkbars.llm.quality import score_quality
 from sparkbars.llm.repeated_passages import repeated_passages
 from sparkbars.llm.secrets import find_secrets
 from sparkbars.llm.sharding import shard_documents
@@ -24,6 +26,10 @@ def _held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5 == 0
 
 
+def _covered(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (n, s) -> n + s.stop - s.start)").alias("n_removed")
+
+
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_duplicates(_table(spark, table_dir, "documents"), shingle=4, percent=80)
@@ -61,7 +67,7 @@ def repeated_text(spark: SparkSession, table_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         "n_bytes",
-        F.expr("aggregate(spans, 0L, (n, s) -> n + s.stop - s.start)").alias("n_removed"),
+        _covered("spans"),
         F.size("spans").cast("long").alias("n_spans"),
         "kept_sha256",
     )
@@ -83,3 +89,15 @@ def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, table_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quality of every document, its source as host and the language as the path below; a fifth of the labels is held out."""
+    labels = _table(spark, table_dir, "labels").where(~_held_out())
+    return score_quality(_table(spark, table_dir, "documents"), labels, levels=("source", "lang"))
+
+
+def shared_paragraphs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Paragraphs of each document that an earlier document, or an earlier part of it, has as well."""
+    found = copied_paragraphs(_table(spark, table_dir, "documents"))
+    return found.select("doc_id", "n_bytes", _covered("spans"), F.size("spans").cast("long").alias("n_spans"), "spans")

@@ -59,7 +59,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of some rows: row ``i`` owns words ``bounds[i]:bounds[i + 1]``."""
+    """Words of some rows: row ``i`` owns words ``bounds[i]:bounds[i + 1]`` and its bytes begin at ``offsets[i]``."""
 
     first_row: int
     data: np.ndarray
@@ -67,6 +67,7 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
+    offsets: np.ndarray
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -113,7 +114,7 @@ def split_words(column: pa.Array, in_word: np.ndarray, limit: int = CHUNK_BYTES)
         starts = np.flatnonzero(inside & ~before)
         ends = np.flatnonzero(inside & ~after) + 1
         hashes = range_hashes(prefix_hashes(data), starts, ends)
-        yield Words(first_row, data, starts, ends, hashes, np.searchsorted(starts, offsets))
+        yield Words(first_row, data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets)
 
 
 def shingle_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
