@@ -17,14 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.llm.staging import staged
 from sparkbars.llm.words import mix, prefix_hashes, range_hashes, text_chunks
 
-#: Bytes under the rolling hash.
-TRIGGER_BYTES = 40
+#: Bytes under the rolling hash. Only strings that share as many are ever compared.
+TRIGGER_BYTES = 100
+#: Starts that are compared by what their strings have in common before they are compared one by one.
+BLOCK_STARTS = 16
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,7 +42,7 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _parser(length: int):
-    """One row per phrase: its first and last start, the trigger's hash and the hash of all bytes its strings cover."""
+    """One row per phrase: its first and last start, the trigger's place and hash, and the hash of all bytes its strings cover."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,42 +69,52 @@ def _parser(length: int):
                         own.column("text_key"),
                         pa.array((lo - base).astype(np.int32)),
                         pa.array((hi - base).astype(np.int32)),
+                        pa.array((at[lo] - base).astype(np.int32)),
                         pa.array(triggers[at[lo]].view(np.int64)),
                         pa.array(phrase.view(np.int64)),
                     ],
-                    names=["doc_id", "text_key", "lo", "hi", "trigger", "phrase"],
+                    names=["doc_id", "text_key", "lo", "hi", "at", "trigger", "phrase"],
                 )
 
     return parse
 
 
-def _starts(length: int):
-    """One row per start in the phrases of ``open``: trigger and hash of the ``length`` bytes from there."""
+def _blocks(length: int, size: int):
+    """Cut the ranges ``open`` into blocks of ``size`` starts, counted back from the trigger.
+
+    One row per block: its range, the trigger's place and hash, and the hash of the bytes that all strings
+    of a whole block have in common. With ``size`` 1 these are the strings themselves.
+    """
+    columns = ("lo", "hi", "at", "trigger")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases = batch.column("open").to_pylist()
+            ranges = batch.column("open").to_pylist()
+            named = batch.select(["doc_id", "text_key"])
             for first_row, data, offsets in text_chunks(batch.column("text")):
-                total = prefix_hashes(data)
-                own = [(k, p) for k in range(len(offsets) - 1) for p in phrases[first_row + k]]
+                own = [(k, *(r[c] for c in columns)) for k in range(len(offsets) - 1) for r in ranges[first_row + k]]
                 if not own:
                     continue
-                row = np.array([k for k, _ in own])
-                lo, hi = (np.array([p[n] for _, p in own]) for n in ("lo", "hi"))
-                size = hi - lo + 1
-                place = np.repeat(lo - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-                row, trigger = np.repeat(row, size), np.repeat(np.array([p["trigger"] for _, p in own]), size)
-                starts = offsets[row] + place
-                named = batch.select(["doc_id", "text_key"]).take(pa.array(first_row + row))
+                total = prefix_hashes(data)
+                row, lo, hi, at, trigger = np.array(own, dtype=np.int64).T
+                nearest, farthest = (at - hi) // size, (at - lo) // size
+                counts = farthest - nearest + 1
+                back = np.repeat(nearest - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
+                row, lo, hi, at, trigger = (np.repeat(x, counts) for x in (row, lo, hi, at, trigger))
+                start = offsets[row] + at - back * size
+                common = range_hashes(total, start, start + length - size + 1) + back.astype(np.uint64)
+                refs = named.take(pa.array(first_row + row))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        named.column("doc_id"),
-                        named.column("text_key"),
-                        pa.array(place.astype(np.int32)),
+                        refs.column("doc_id"),
+                        refs.column("text_key"),
+                        pa.array(np.maximum(lo, at - back * size - size + 1).astype(np.int32)),
+                        pa.array(np.minimum(hi, at - back * size).astype(np.int32)),
+                        pa.array(at.astype(np.int32)),
                         pa.array(trigger),
-                        pa.array(range_hashes(total, starts, starts + length).view(np.int64)),
+                        pa.array(common.view(np.int64)),
                     ],
-                    names=["doc_id", "text_key", "at", "trigger", "string"],
+                    names=["doc_id", "text_key", "lo", "hi", "at", "trigger", "common"],
                 )
 
     return spread
@@ -151,25 +163,21 @@ def repeated_passages(docs: DataFrame, *, length: int = 200) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     ref = f"doc_id {id_type}, text_key long"
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    phrases = staged(
-        keyed.where(F.octet_length("text") >= length).mapInArrow(
-            _parser(length), f"{ref}, lo int, hi int, trigger long, phrase long"
-        ),
-        "phrases",
+    phrases = keyed.where(F.octet_length("text") >= length).mapInArrow(
+        _parser(length), f"{ref}, lo int, hi int, at int, trigger long, phrase long"
     )
-    seen = phrases.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("a"), F.max("phrase").alias("b"))
+    # A text has dozens of phrases, so even a trigger that most texts share has few of all rows; both windows spill
+    # and use one shuffle.
+    by_trigger = Window.partitionBy("trigger")
+    by_phrase = Window.partitionBy("trigger", "phrase")
     shared = staged(
-        phrases.join(seen.where("n > 1").select("trigger", (F.col("a") != F.col("b")).alias("mixed")), "trigger"), "shared-phrases"
-    )
-    entries = (
-        shared.where("mixed")
-        .groupBy("trigger", "phrase")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "lo", "hi")).alias("one"))
-    )
-    entries = staged(entries, "phrase-entries")
-    opened = entries.select("one.*", "trigger").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("lo", "hi", "trigger")).alias("open"))
-    whole = shared.where("NOT mixed").select("doc_id", "text_key", "lo", "hi").unionByName(
-        shared.where("mixed").join(entries.where("n > 1").select("trigger", "phrase"), ["trigger", "phrase"]).select("doc_id", "text_key", "lo", "hi")
+        phrases.withColumn("seen", F.count("*").over(by_trigger))
+        .withColumn("mixed", F.min("phrase").over(by_trigger) != F.max("phrase").over(by_trigger))
+        .withColumn("copies", F.count("*").over(by_phrase))
+        .withColumn("place", F.row_number().over(by_phrase.orderBy("doc_id", "text_key", "lo")))
+        .where("seen > 1")
+        .select("doc_id", "text_key", "lo", "hi", "at", "trigger", "copies", (F.col("mixed") & (F.col("place") == 1)).alias("entry")),
+        "shared-phrases",
     )
 
     def same(other: str):
@@ -179,14 +187,22 @@ def repeated_passages(docs: DataFrame, *, length: int = 200) -> DataFrame:
     texts = staged(
         keyed.alias("t").join(touched.alias("u"), same("u"), "left_semi").dropDuplicates(["doc_id", "text_key"]), "touched-texts"
     )
-    starts = staged(
-        texts.alias("t").join(opened.alias("o"), same("o")).select("t.*", "open").mapInArrow(
-            _starts(length), f"{ref}, at int, trigger long, string long"
-        ),
-        "string-starts",
-    )
-    again = starts.groupBy("trigger", "string").agg(F.count("*").alias("n")).where("n > 1").select("trigger", "string")
-    single = starts.join(again, ["trigger", "string"]).select("doc_id", "text_key", F.col("at").alias("lo"), F.col("at").alias("hi"))
+
+    def repeated_blocks(ranges: DataFrame, size: int) -> DataFrame:
+        """The blocks whose common bytes occur in another block."""
+        grouped = ranges.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("lo", "hi", "at", "trigger")).alias("open"))
+        blocks = staged(
+            texts.alias("t")
+            .join(grouped.alias("o"), same("o"))
+            .select("t.*", "open")
+            .mapInArrow(_blocks(length, size), f"{ref}, lo int, hi int, at int, trigger long, common long"),
+            "blocks",
+        )
+        again = blocks.groupBy("trigger", "common").agg(F.count("*").alias("n")).where("n > 1").select("trigger", "common")
+        return blocks.join(again, ["trigger", "common"]).select("doc_id", "text_key", "lo", "hi", "at", "trigger")
+
+    whole = shared.where("copies > 1").select("doc_id", "text_key", "lo", "hi")
+    single = repeated_blocks(repeated_blocks(shared.where("entry"), BLOCK_STARTS), 1).select("doc_id", "text_key", "lo", "hi")
     ranges = whole.unionByName(single).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("lo", "hi")).alias("ranges"))
     found = texts.alias("t").join(ranges.alias("r"), same("r")).select("t.*", "ranges").mapInArrow(
         _cutter(length), f"{ref}, spans array<struct<start: int, stop: int>>, kept_sha256 string"
