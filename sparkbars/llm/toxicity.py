@@ -15,6 +15,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,17 +74,19 @@ def _strength(automaton: ahocorasick.Automaton | None, text: str | None) -> floa
     return total / max(1, folded.count(" ")) ** 0.5 if total else 0.0
 
 
-def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of alike texts that hold each stem, by label; such texts share a partition and a ``group``."""
     toxic, clean = Counter(), Counter()
     for batch in batches:
-        for (_, label), texts in batch.groupby(["group", "toxic"])["text"]:
-            words = {w for text in texts for w in fold(text).split()}
+        groups: dict[tuple[int, int], set[str]] = {}
+        for group, label, text in zip(*(batch.column(c).to_pylist() for c in ("group", "toxic", "text"))):
+            groups.setdefault((group, label), set()).update(fold(text).split())
+        for (_, label), words in groups.items():
             stems = {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
             (toxic if label else clean).update([*stems, ""])
-    yield pd.DataFrame({"stem": list(toxic), "toxic": list(toxic.values()), "clean": [clean[s] for s in toxic]})
-    rest = [s for s in clean if s not in toxic]
-    yield pd.DataFrame({"stem": rest, "toxic": 0, "clean": [clean[s] for s in rest]})
+    stems = list(toxic.keys() | clean.keys())
+    counts = [pa.array([side[s] for s in stems], pa.int64()) for side in (toxic, clean)]
+    yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *counts], names=["stem", "toxic", "clean"])
 
 
 def fit_lexicon(
@@ -122,7 +125,7 @@ def fit_lexicon(
         .persist()
     )
     counts = (
-        sample.mapInPandas(_stem_counts, "stem string, toxic long, clean long")
+        sample.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ).persist()
