@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 
 SEVERITY_ORDER = {"INFO": 0, "WARNING": 1, "ERROR": 2, "CRITICAL": 3}
 
-# Largest row count a join side may have to be shipped whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting (at most ``max_rows + 1`` rows of) the side.
-
-    Calendars, rule tables, universes and touched-partition lists are small by
-    nature, but they come from callers; a side above the bound is left to a
-    shuffle join instead of being copied to every executor.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def col_or_lit(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -56,15 +42,15 @@ def severity_rank(sev: Column) -> Column:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, last: bool = True) -> DataFrame:
     """One row per key: the row with the largest (``last``) or smallest ``order`` tuple.
 
-    Written as ``groupBy(keys).agg(max_by(struct(row), struct(order)))`` so that
-    Spark combines map-side before the shuffle: replays and repeated keys are
-    reduced in each task, and a hot key never reaches one reducer whole.
+    Every column has a ``max_by`` of its own over the same order, so all of them
+    come from the same row. Later filters on the keys reach the scan, columns
+    that nobody selects are neither read nor shuffled, and Spark combines
+    map-side, so a hot key never reaches one reducer whole.
     """
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*[F.col(c) for c in order])
-    pick = F.max_by(row, ordering) if last else F.min_by(row, ordering)
-    return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*").select(*cols)
+    pick = F.max_by if last else F.min_by
+    picked = [pick(c, ordering).alias(c) for c in df.columns if c not in keys]
+    return (df.groupBy(*keys).agg(*picked) if picked else df.select(*keys).distinct()).select(*df.columns)
 
 
 def series_window(keys: Sequence[str], *order: str | Column) -> Window:

@@ -1,178 +1,104 @@
-"""Cross-sectional factor scores, risk-controlled portfolio weights and factor evaluation.
+"""Daily factor signals, constrained long-short weights and a report on both.
 
-A panel holds one row per (symbol, time) with raw features. Every step is a
-window over the cross-section of one time (``partitionBy(time)``) or over one
-symbol's series (``partitionBy(symbol).orderBy(time)``); the reports are
-``groupBy`` aggregates that combine map-side. A cross-section holds at most one
-row per symbol, so no window partition grows with the length of the history.
+A panel has one row per symbol and date. Signals are compared within the cross-section of one date,
+which holds at most one row per symbol.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Weights of the factor scores in the composite score.
-FACTOR_WEIGHTS = {"momentum": 0.3, "value": 0.2, "quality": 0.2, "low_vol": 0.15, "reversal": 0.15}
-FACTORS = tuple(FACTOR_WEIGHTS)
-# Largest absolute weight of one name after risk control.
-POSITION_CAP = 0.05
-
+#: Signals by name, each an SQL expression over the panel in which larger values promise higher returns.
+SIGNALS = {
+    "trend": "try_divide(ret_20, vol_20)",
+    "pullback": "-ret_1",
+    "calm": "-vol_20",
+    "tight_spread": "-spread_bps",
+}
+#: Largest absolute weight of one name.
+POSITION_CAP = 0.25
+REPORT_COLUMNS = ["report", "name", "metric", "value", "periods"]
 
-def rank_fraction(value: str, time: str = "timestamp") -> Column:
-    """Average rank of ``value`` within its time's cross-section divided by the names ranked (nulls unranked).
 
-    ``rank()`` and a running ``count`` share one ordering; with the default
-    range frame the count includes ties, so ``(rank + count) / 2`` is the
-    average rank of tied values.
-    """
-    ordered = Window.partitionBy(time).orderBy(F.col(value).asc_nulls_last())
-    n = F.count(value).over(Window.partitionBy(time))
-    avg_rank = (F.rank().over(ordered) + F.count(value).over(ordered)) / F.lit(2.0)
-    return F.when(F.col(value).isNotNull(), avg_rank / n)
-
-
-def factor_scores(
-    panel: DataFrame,
-    time: str = "timestamp",
-    min_names: int = 3,
-    weights: Mapping[str, float] = FACTOR_WEIGHTS,
-) -> DataFrame:
-    """Factor scores in [0, 1] per cross-section and their weighted composite.
-
-    Inputs per row: ``ret_30`` and ``rsi_14`` (momentum), ``price_ratio``
-    (value, cheaper is better), ``vol_30`` and ``spread_bps`` (quality and low
-    volatility, lower is better), ``ret_5`` (short-term reversal). Only
-    cross-sections with at least ``min_names`` symbols are scored; a missing
-    factor score counts as zero in the composite.
-    """
-    n = F.count(F.lit(1)).over(Window.partitionBy(time))
-    df = panel.withColumn("n_names", n).where(F.col("n_names") >= min_names)
-    df = df.withColumns({f"_r_{c}": rank_fraction(c, time) for c in
-                         ("ret_30", "rsi_14", "price_ratio", "vol_30", "spread_bps", "ret_5")})
-    df = df.withColumns(
-        {
-            "momentum": F.col("_r_ret_30") * 0.6 + F.col("_r_rsi_14") * 0.4,
-            "value": 1 - F.col("_r_price_ratio"),
-            "quality": 1 - (F.col("_r_vol_30") + F.col("_r_spread_bps")) * 0.5,
-            "low_vol": 1 - F.col("_r_vol_30"),
-            "reversal": 1 - F.col("_r_ret_5"),
-        }
+def daily_features(days: DataFrame) -> DataFrame:
+    """Add trailing returns, volatility and the next day's return to ``days`` (symbol, date, close, spread_bps)."""
+    series = Window.partitionBy("symbol").orderBy("date")
+    month = series.rowsBetween(-19, 0)
+    return (
+        days.withColumn("ret_1", F.try_divide("close", F.lag("close").over(series)) - 1)
+        .withColumn("ret_20", F.try_divide("close", F.first("close").over(month)) - 1)
+        .withColumn("vol_20", F.stddev_samp("ret_1").over(month))
+        .withColumn("next_return", F.try_divide(F.lead("close").over(series), F.col("close")) - 1)
     )
-    composite = sum((F.coalesce(F.col(f), F.lit(0.0)) * float(w) for f, w in weights.items()), F.lit(0.0))
-    return df.withColumn("composite", composite).drop(*[c for c in df.columns if c.startswith("_r_")])
 
 
-def portfolio_weights(scores: DataFrame, time: str = "timestamp", sector: str = "sector",
-                      cap: float = POSITION_CAP) -> DataFrame:
-    """Long-short weights per cross-section from the composite score.
+def score_signals(panel: DataFrame, signals: dict[str, str] = SIGNALS) -> DataFrame:
+    """Standardise each signal within its date and average them as ``score``.
 
-    The composite is demeaned, scaled to unit gross (sum of absolute weights
-    one), capped at ``±cap``, and reduced by its sector's net weight spread over
-    the names of the cross-section.
+    A signal that is missing, or equal for all names of the date, counts as average.
     """
-    by_time = Window.partitionBy(time)
-    by_sector = Window.partitionBy(time, sector)
-    df = scores.withColumn("demeaned", F.col("composite") - F.avg("composite").over(by_time))
-    df = df.withColumn("raw_weight", F.try_divide(F.col("demeaned"), F.sum(F.abs("demeaned")).over(by_time)))
-    df = df.withColumn("capped_weight", F.least(F.greatest(F.col("raw_weight"), F.lit(-cap)), F.lit(cap)))
-    df = df.withColumn("sector_weight", F.sum("capped_weight").over(by_sector))
-    return df.withColumn("weight", F.col("capped_weight") - F.col("sector_weight") / F.col("n_names"))
-
-
-def factor_positions(scores: DataFrame, factors: Sequence[str] = FACTORS, time: str = "timestamp",
-                     top: float = 0.8, bottom: float = 0.2) -> DataFrame:
-    """+1 above the cross-section's ``top`` quantile of a factor score, -1 below ``bottom``, else 0."""
-    by_time = Window.partitionBy(time)
-    df = scores
-    for f in factors:
-        hi, lo = F.percentile(f, top).over(by_time), F.percentile(f, bottom).over(by_time)
-        df = df.withColumn(f"pos_{f}", F.when(F.col(f).isNull(), F.lit(None)).when(F.col(f) > hi, 1)
-                           .when(F.col(f) < lo, -1).otherwise(0))
-    return df
+    date = Window.partitionBy("date")
+    df = panel.withColumns({name: F.expr(rule) for name, rule in signals.items()})
+    scaled = {n: F.try_divide(F.col(n) - F.avg(n).over(date), F.stddev_pop(n).over(date)) for n in signals}
+    df = df.withColumns({n: F.coalesce(c, F.lit(0.0)) for n, c in scaled.items()})
+    return df.withColumn("score", sum((F.col(n) for n in signals), F.lit(0.0)) / len(signals))
 
 
-REPORT_COLUMNS = ["report", "name", "metric", "value", "periods"]
+def balanced_weights(scores: DataFrame, cap: float = POSITION_CAP) -> DataFrame:
+    """Add ``weight``: in each sector the better half of the names long and the other half short, all of one size.
 
-
-def _metric_rows(df: DataFrame, report: str, name: Column, metrics: Mapping[str, Column], periods: Column) -> DataFrame:
-    stack = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), c.cast("double").alias("value"))
-                                for m, c in metrics.items()]))
-    return df.select(F.lit(report).alias("report"), name.alias("name"), periods.alias("periods"), stack.alias("_m")) \
-        .select("report", "name", "_m.metric", "_m.value", F.col("periods").cast("bigint"))
-
-
-def factor_report(
-    weighted: DataFrame,
-    forward: str = "fwd_ret_30",
-    factors: Sequence[str] = FACTORS,
-    time: str = "timestamp",
-    symbol: str = "symbol",
-    sector: str = "sector",
-    spread: str = "spread_bps",
-) -> DataFrame:
-    """One table of factor returns, factor-return correlations, sector returns, turnover and spread cost.
-
-    Factor return per time is the mean of ``forward × position``; its mean,
-    volatility and compounded total are reported per factor, and the Pearson
-    correlation of every factor pair over the times both are defined. Sector
-    rows give the mean and deviation over time of the sector's mean forward
-    return and net weight. Turnover per time is the sum of absolute weight
-    changes of a symbol from its previous time; spread cost weighs each change
-    by the symbol's spread in basis points.
+    So every sector nets to zero and a date's absolute weights sum to one. Equal scores are ordered by symbol; the middle
+    name of an odd sector has no position, nor has the only name of a sector. With fewer than ``1 / cap``
+    positions on a date each stays at the cap, and the rest of the capital is not invested.
     """
-    pos = factor_positions(weighted, factors, time)
-    per_time = pos.groupBy(time).agg(
-        *[F.avg(F.col(forward) * F.col(f"pos_{f}")).alias(f) for f in factors]
+    sector = Window.partitionBy("date", "sector")
+    size = F.count("*").over(sector)
+    place = F.row_number().over(sector.orderBy(F.desc("score"), "symbol"))
+    side = F.when(place <= F.floor(size / 2), 1).when(place > F.ceil(size / 2), -1).otherwise(0)
+    df = scores.withColumn("side", side)
+    positions = F.sum(F.abs("side")).over(Window.partitionBy("date"))
+    return df.withColumn("weight", F.col("side") * F.least(F.lit(cap), F.coalesce(F.try_divide(F.lit(1.0), positions), F.lit(0.0))))
+
+
+def _rows(df: DataFrame, report: str, name: str | Column, periods: str, metrics: list[str]) -> DataFrame:
+    name = F.col(name) if isinstance(name, str) else name
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))
+    return df.select(F.lit(report).alias("report"), name.alias("name"), pairs.alias("m"), F.col(periods).alias("periods")).select(
+        "report", "name", "m.*", "periods"
     )
-    pairs = [(a, b) for i, a in enumerate(factors) for b in factors[i + 1:]]
-    summary_aggs = []
-    entries = []
-    for f in factors:
-        r = F.col(f)
-        summary_aggs += [
-            F.avg(r).alias(f"{f}:mean"), F.stddev_samp(r).alias(f"{f}:volatility"),
-            F.when(F.count(r) > 0, F.product(F.when(r.isNotNull(), 1 + r)) - 1).alias(f"{f}:compounded"),
-            F.count(r).alias(f"{f}:n"),
-        ]
-        entries += [("factor_return", f, m, f"{f}:{m}", f"{f}:n") for m in ("mean", "volatility", "compounded")]
-    for a, b in pairs:
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        summary_aggs += [F.corr(a, b).alias(f"{a}|{b}:correlation"), F.count(F.when(both, 1)).alias(f"{a}|{b}:n")]
-        entries.append(("factor_correlation", f"{a}|{b}", "correlation", f"{a}|{b}:correlation", f"{a}|{b}:n"))
-    summary = per_time.agg(*summary_aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(rep).alias("report"), F.lit(name).alias("name"), F.lit(metric).alias("metric"),
-                 F.col(f"`{value}`").cast("double").alias("value"), F.col(f"`{n}`").cast("bigint").alias("periods"))
-        for rep, name, metric, value, n in entries
-    ]))
-    rows = [summary.select(stack.alias("_r")).select("_r.*")]
-    by_sector = weighted.groupBy(time, sector).agg(
-        F.avg(forward).alias("sector_return"), F.sum("weight").alias("sector_weight")
-    ).groupBy(sector).agg(
-        F.avg("sector_return").alias("mean_return"), F.stddev_samp("sector_return").alias("return_std"),
-        F.avg("sector_weight").alias("mean_weight"), F.count("sector_return").alias("n"),
+
+
+def factor_report(weighted: DataFrame, signals: dict[str, str] = SIGNALS) -> DataFrame:
+    """How the signals and the weighted portfolio did, one metric per row.
+
+    A signal's daily return is the mean next-day return of the best fifth of names less that of the worst fifth. Its mean,
+    deviation and compounded total are given, and the correlation of each pair. Next-day returns don't overlap, so they
+    compound. Sectors have their mean next-day return. Turnover is the sum of absolute weight changes from a symbol's previous day, and
+    its cost is the quoted spread on each change.
+    """
+    long = weighted.select("date", "next_return", F.explode(F.create_map(*[x for n in signals for x in (F.lit(n), F.col(n))])).alias("signal", "level"))
+    held = long.where("next_return IS NOT NULL").withColumn(
+        "fifth", F.percent_rank().over(Window.partitionBy("date", "signal").orderBy("level"))
     )
-    rows.append(_metric_rows(by_sector, "sector", F.col(sector),
-                             {"mean_return": F.col("mean_return"), "return_std": F.col("return_std"),
-                              "mean_weight": F.col("mean_weight")}, F.col("n")))
-    series = Window.partitionBy(symbol).orderBy(time)
-    change = F.abs(F.col("weight") - F.lag("weight").over(series))
-    turnover = weighted.withColumn("_chg", change).groupBy(time).agg(
-        F.sum("_chg").alias("turnover"), F.sum(F.col("_chg") * F.col(spread) / 10000.0).alias("spread_cost"),
-        F.count("_chg").alias("_changed"),
-    ).where(F.col("_changed") > 0).agg(
-        F.avg("turnover").alias("mean_turnover"), F.sum("turnover").alias("total_turnover"),
-        F.avg("spread_cost").alias("mean_spread_cost"), F.sum("spread_cost").alias("total_spread_cost"),
-        F.count(F.lit(1)).alias("n"),
+    best, worst = F.avg(F.when(F.col("fifth") >= 0.8, F.col("next_return"))), F.avg(F.when(F.col("fifth") <= 0.2, F.col("next_return")))
+    daily = held.groupBy("date", "signal").agg((best - worst).alias("r")).where("r IS NOT NULL")
+    totals = daily.groupBy("signal").agg(
+        F.avg("r").alias("mean"), F.stddev_samp("r").alias("deviation"), (F.product(1 + F.col("r")) - 1).alias("compounded"), F.count("*").alias("n")
     )
-    rows.append(_metric_rows(turnover, "execution", F.lit("portfolio"),
-                             {"mean_turnover": F.col("mean_turnover"), "total_turnover": F.col("total_turnover"),
-                              "mean_spread_cost": F.col("mean_spread_cost"),
-                              "total_spread_cost": F.col("total_spread_cost")}, F.col("n")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(*REPORT_COLUMNS)
+    other = daily.select("date", F.col("signal").alias("with"), F.col("r").alias("s"))
+    pairs = daily.join(other, "date").where("signal < with").groupBy("signal", "with")
+    pairs = pairs.agg(F.corr("r", "s").alias("correlation"), F.count("*").alias("n"))
+    by_sector = weighted.groupBy("date", "sector").agg(F.avg("next_return").alias("r")).groupBy("sector")
+    by_sector = by_sector.agg(F.avg("r").alias("mean"), F.stddev_samp("r").alias("deviation"), F.count("r").alias("n"))
+    change = F.abs(F.col("weight") - F.lag("weight", 1, 0.0).over(Window.partitionBy("symbol").orderBy("date")))
+    traded = weighted.withColumn("change", change).groupBy("date")
+    traded = traded.agg(F.sum("change").alias("turnover"), F.sum(F.col("change") * F.col("spread_bps") / 1e4).alias("spread_cost"))
+    traded = traded.agg(F.avg("turnover").alias("turnover"), F.avg("spread_cost").alias("spread_cost"), F.count("*").alias("n"))
+    parts = [
+        _rows(totals, "signal", "signal", "n", ["mean", "deviation", "compounded"]),
+        _rows(pairs, "correlation", F.concat_ws("|", "signal", "with"), "n", ["correlation"]),
+        _rows(by_sector, "sector", "sector", "n", ["mean", "deviation"]),
+        _rows(traded, "trading", F.lit("portfolio"), "n", ["turnover", "spread_cost"]),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).select(*REPORT_COLUMNS)

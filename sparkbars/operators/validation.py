@@ -178,7 +178,8 @@ def _metric(check: Check) -> Column:
     if kind == "max":
         return F.max(F.when(flag, F.col(arg)))
     if kind == "max_abs":
-        return F.max(F.when(flag, F.abs(F.col(arg))))
+        size = F.abs(F.col(arg))
+        return F.max(F.when(size < F.lit(float("inf")), size))
     if kind == "count":
         return F.count_if(F.col(arg))
     if kind == "max_run":

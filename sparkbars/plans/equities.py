@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkbars.functions.columns import broadcast_if_small, latest_per_key
+from sparkbars.functions.columns import latest_per_key
 from sparkbars.operators import adjustments, cleaning, instruments, reshape, returns
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
 from sparkbars.sources.tables import Tables
@@ -263,7 +263,7 @@ def universe_filter(spark: SparkSession, table_dir: str, members: DataFrame | No
     known = members.where(norm(F.col("universe")) == key).limit(1).count()
     if known == 0:
         raise ValueError(f"unknown universe {universe!r}")
-    bars = stored_bars(t).join(broadcast_if_small(chosen), "symbol", "left_semi")
+    bars = stored_bars(t).join(chosen, "symbol", "left_semi")
     return bars.select("provider", "symbol", "timestamp", "open", "high", "low", "close", "volume")
 
 

@@ -1,4 +1,4 @@
-"""Cross-sectional factor portfolios over minute bars of trade prints.
+"""Cross-sectional factor portfolios over daily closes of trade prints.
 
 Symbols are grouped into sectors by asset class: the class that ``price_bars``
 records for the symbol (spellings unified), else the class its spelling
@@ -11,18 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.operators import factors, instruments
-from sparkbars.plans.ticks import minute_panel
+from sparkbars.operators.bars import clean_prints, quoted_spread_bps
 from sparkbars.session import scratch_path
 from sparkbars.sources.tables import Tables
 
 # Provider spellings of asset classes and the class they mean.
 ASSET_CLASS_SPELLINGS = {"equities": "equity", "stock": "equity", "stocks": "equity", "fx": "forex"}
 
-# A symbol enters a day's universe with at least this many one-minute bars that UTC day.
-ACTIVE_MINUTES = 30
-
-WEIGHT_COLUMNS = ["symbol", "timestamp", "sector", "n_names", "momentum", "value", "quality", "low_vol", "reversal",
-                  "composite", "demeaned", "raw_weight", "capped_weight", "sector_weight", "weight"]
+WEIGHT_COLUMNS = ["date", "symbol", "sector", *factors.SIGNALS, "score", "weight"]
 
 
 def symbol_sectors(t: Tables, symbols: DataFrame) -> DataFrame:
@@ -40,26 +36,24 @@ def symbol_sectors(t: Tables, symbols: DataFrame) -> DataFrame:
     )
 
 
-def _scored_panel(t: Tables, min_bars: int, min_names: int) -> DataFrame:
-    panel = minute_panel(t, min_bars)
-    sectors = symbol_sectors(t, panel.select("symbol").distinct())
-    return factors.factor_scores(panel.join(sectors, "symbol", "left"), "timestamp", min_names)
+def _weighted(t: Tables, cap: float) -> DataFrame:
+    prints = clean_prints(t.ticks).withColumn("date", F.to_date("ts_event"))
+    last = F.struct("ts_event", "trade_id")
+    days = prints.groupBy("symbol", "date").agg(
+        F.max_by("price", last).alias("close"), F.avg(quoted_spread_bps()).alias("spread_bps")
+    )
+    sectors = symbol_sectors(t, days.select("symbol").distinct())
+    return factors.balanced_weights(factors.score_signals(factors.daily_features(days).join(sectors, "symbol", "left")), cap)
 
 
-def factor_weights(spark: SparkSession, table_dir: str, min_bars: int = ACTIVE_MINUTES, min_names: int = 3,
-                   cap: float = factors.POSITION_CAP) -> DataFrame:
-    """Capped, unit-gross, sector-neutralised long-short weights per minute from composite factor scores."""
-    scored = _scored_panel(Tables(spark, table_dir), min_bars, min_names)
-    return factors.portfolio_weights(scored, "timestamp", "sector", cap).select(*WEIGHT_COLUMNS)
+def factor_weights(spark: SparkSession, table_dir: str, cap: float = factors.POSITION_CAP) -> DataFrame:
+    """Capped, unit-gross, sector-neutral long-short weights per date from averaged signals."""
+    return _weighted(Tables(spark, table_dir), cap).select(*WEIGHT_COLUMNS)
 
 
-def factor_returns(spark: SparkSession, table_dir: str, min_bars: int = ACTIVE_MINUTES, min_names: int = 3,
-                   cap: float = factors.POSITION_CAP) -> DataFrame:
-    """Factor returns and their correlations, sector returns, turnover and spread cost of the weighted portfolio."""
-    scored = _scored_panel(Tables(spark, table_dir), min_bars, min_names)
-    weighted = factors.portfolio_weights(scored, "timestamp", "sector", cap)
-    # The report reads the weighted panel three times (positions, sectors, turnover);
-    # staging it once in the shared folder keeps the tick scan and windows from running thrice.
-    staged = scratch_path(spark, "factor-weights")
-    weighted.select(*WEIGHT_COLUMNS, "fwd_ret_30", "spread_bps").write.parquet(staged)
-    return factors.factor_report(spark.read.parquet(staged), "fwd_ret_30")
+def factor_returns(spark: SparkSession, table_dir: str, cap: float = factors.POSITION_CAP) -> DataFrame:
+    """Returns and correlations of the signals, sector returns, turnover and spread cost of the weighted portfolio."""
+    # the report reads the panel four times, so the prints are scanned once for all of them
+    path = scratch_path(spark, "factor-weights")
+    _weighted(Tables(spark, table_dir), cap).select(*WEIGHT_COLUMNS, "next_return", "spread_bps").write.parquet(path)
+    return factors.factor_report(spark.read.parquet(path))

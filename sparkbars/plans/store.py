@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.functions.columns import broadcast_if_small, latest_per_key
+from sparkbars.functions.columns import latest_per_key
 from sparkbars.operators import maintenance, returns, validation
 from sparkbars.operators.gaps import missing_ranges
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
@@ -172,7 +172,7 @@ def full_refresh(spark: SparkSession, table_dir: str, cutoff: str = DEFAULT_CUTO
     )
     touched = spark.createDataFrame([tuple(r) for r in touched_rows], "year int, month int")
     new = storage.with_time_partitions(result.select(*STORE_COLS), "month").join(
-        broadcast_if_small(touched), ["year", "month"], "left_semi"
+        touched, ["year", "month"], "left_semi"
     )
     staged = scratch_path(spark, "refresh-stage")
     storage.write_partitioned(new, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
@@ -201,10 +201,10 @@ def refresh_table(
     result = maintenance.upsert(current, inc, BAR_KEY).select(*STORE_COLS)
     touched = storage.with_time_partitions(inc, "month").select("year", "month").distinct()
     changed = storage.with_time_partitions(result, "month").join(touched, ["year", "month"], "left_semi")
-    staged = f"{base}/staged"
+    staged = scratch_path(spark, "refresh-stage")
     storage.write_partitioned(changed, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
     log = maintenance.change_log(
-        current, inc, result, BAR_KEY, SERIES, ["seq", "open", "high", "low", "close", "volume", "split_ratio", "dividend", "adj_close"]
+        current, inc, result, BAR_KEY, SERIES, ["open", "high", "low", "close", "volume", "split_ratio", "dividend", "adj_close"]
     ).withColumn("updated_at", F.current_timestamp())
     log.write.mode("append").parquet(f"{base}/update_log")
     storage.write_partitioned(spark.read.parquet(staged), f"{base}/bars", ["year", "month"], ["provider", "symbol", "timestamp"])

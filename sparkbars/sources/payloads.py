@@ -85,13 +85,13 @@ def record_bars(payloads: DataFrame) -> DataFrame:
     r = F.col("r")
     key = ["landing_id", "source", "symbol", "_pos"]
     iso = _records(p, "record_iso", _ISO, []).select(
-        *key, F.to_timestamp(r["date"]).alias("timestamp"), r["open"].alias("open"), r["high"].alias("high"),
+        *key, F.try_to_timestamp(r["date"]).alias("timestamp"), r["open"].alias("open"), r["high"].alias("high"),
         r["low"].alias("low"), r["close"].alias("close"), r["volume"].alias("volume"),
         r["adjOpen"].alias("adj_open"), r["adjHigh"].alias("adj_high"), r["adjLow"].alias("adj_low"),
         r["adjClose"].alias("adj_close"), r["divCash"].alias("dividend"), r["splitFactor"].alias("split_factor"),
     )
     adjusted = _records(p, "record_adjusted", _ADJ, []).select(
-        *key, F.to_timestamp(r["date"]).alias("timestamp"), r["open"].alias("open"), r["high"].alias("high"),
+        *key, F.try_to_timestamp(r["date"]).alias("timestamp"), r["open"].alias("open"), r["high"].alias("high"),
         r["low"].alias("low"), r["close"].alias("close"), r["volume"].alias("volume"),
         *_null("adj_open", "adj_high", "adj_low"), r["adjusted_close"].alias("adj_close"), *_null("dividend", "split_factor"),
     )
@@ -109,7 +109,7 @@ def record_bars(payloads: DataFrame) -> DataFrame:
         r["low"].alias("low"), r["close"].alias("close"), r["volumefrom"].alias("volume"), *_null(*RECORD_EXTRA),
     )
     mid = _records(p, "record_mid", _MID, ["candles"]).select(
-        *key, F.to_timestamp(r["time"]).alias("timestamp"),
+        *key, F.try_to_timestamp(r["time"]).alias("timestamp"),
         F.coalesce(_num(r["mid"]["o"]), F.lit(0.0)).alias("open"), F.coalesce(_num(r["mid"]["h"]), F.lit(0.0)).alias("high"),
         F.coalesce(_num(r["mid"]["l"]), F.lit(0.0)).alias("low"), F.coalesce(_num(r["mid"]["c"]), F.lit(0.0)).alias("close"),
         r["volume"].alias("volume"), *_null(*RECORD_EXTRA),
@@ -119,7 +119,7 @@ def record_bars(payloads: DataFrame) -> DataFrame:
     out = iso
     for part in (adjusted, values, ms, seconds, mid):
         out = out.unionByName(part)
-    return _select_bars(out, RECORD_EXTRA)
+    return _select_bars(out.where("timestamp IS NOT NULL"), RECORD_EXTRA)
 
 
 def _keep_one_per_time(df: DataFrame, last: bool) -> DataFrame:
@@ -162,7 +162,7 @@ def multi_ticker_bars(payloads: DataFrame) -> DataFrame:
         return _num(F.element_at(F.col("m"), F.concat(F.lit(name + "|"), F.col("ticker"))))
 
     df = df.select(
-        "landing_id", F.col("ticker").alias("symbol"), F.to_timestamp(F.to_date(F.element_at("m", F.lit("Date")))).alias("timestamp"),
+        "landing_id", F.col("ticker").alias("symbol"), F.date_trunc("day", F.try_to_timestamp(F.element_at("m", F.lit("Date")))).alias("timestamp"),
         *[field(f).alias(f.lower()) for f in MULTI_FIELDS],
     )
     return df.where(F.col("open").isNotNull() | F.col("close").isNotNull())
@@ -185,15 +185,15 @@ def kline_bars(payloads: DataFrame) -> DataFrame:
     kline = F.col("source") == "kline_csv"
 
     def k(i):
-        return F.when(kline, _num(f[i]))
+        return F.when(kline, _num(F.get(f, F.lit(i))))
 
     def pi(i):
-        return F.when(~kline, _num(f[i]))
+        return F.when(~kline, _num(F.get(f, F.lit(i))))
 
     return df.select(
-        "landing_id", "source", "symbol", F.timestamp_millis(_num(f[0]).cast("bigint")).alias("timestamp"),
+        "landing_id", "source", "symbol", F.timestamp_millis(_num(F.get(f, F.lit(0))).cast("bigint")).alias("timestamp"),
         k(1).alias("open"), k(2).alias("high"), k(3).alias("low"), k(4).alias("close"), k(5).alias("volume"),
-        k(7).alias("quote_volume"), F.when(kline, _num(f[8]).cast("bigint")).alias("trade_count"),
+        k(7).alias("quote_volume"), F.when(kline, _num(F.get(f, F.lit(8))).cast("bigint")).alias("trade_count"),
         pi(1).alias("premium_index_open"), pi(2).alias("premium_index_high"), pi(3).alias("premium_index_low"),
         pi(4).alias("premium_index_close"),
     )
@@ -219,7 +219,7 @@ def derivative_metrics(payloads: DataFrame) -> DataFrame:
 
     def col(name):
         idx = F.array_position(F.transform("_hdr", lambda h: F.trim(h)), F.lit(name))
-        return F.when(idx > 0, F.element_at("f", idx.cast("int")))
+        return F.when(idx > 0, F.get("f", idx.cast("int") - 1))
 
     return df.select(
         "landing_id",
@@ -291,8 +291,11 @@ def market_outcomes(payloads: DataFrame, query: str | None = None) -> DataFrame:
         q = F.lower(F.lit(query))
         df = df.where(F.coalesce(F.lower("question").contains(q), F.lit(False)) | F.coalesce(F.lower("slug").contains(q), F.lit(False)))
     outcomes = _string_or_array(d, "outcomes")
+    none = F.array().cast("array<string>")
     zipped = F.arrays_zip(
-        outcomes.alias("outcome"), _string_or_array(d, "clobTokenIds").alias("token_id"), _string_or_array(d, "outcomePrices").alias("price")
+        outcomes.alias("outcome"),
+        F.coalesce(_string_or_array(d, "clobTokenIds"), none).alias("token_id"),
+        F.coalesce(_string_or_array(d, "outcomePrices"), none).alias("price"),
     )
     tokens = F.try_variant_get(d, "$.tokens", "array<struct<outcome: string, token_id: string, price: double>>")
     from_tokens = F.transform(
@@ -307,10 +310,15 @@ def market_outcomes(payloads: DataFrame, query: str | None = None) -> DataFrame:
 
 
 def price_snapshots(payloads: DataFrame) -> DataFrame:
-    """``{coin: {currency: price}}`` snapshots flattened to one row per coin and currency."""
+    """``{coin: {currency: price}}`` snapshots flattened to one row per coin and currency.
+
+    Services answer errors in the same shape; such objects are no coins.
+    """
     p = landed(payloads, ["price_map"])
     df = p.select("landing_id", F.col("landed_at").alias("as_of"), F.explode(F.from_json("payload", "map<string, map<string, double>>")).alias("coin_id", "m"))
-    return df.select("landing_id", "as_of", "coin_id", F.explode("m").alias("currency", "price"))
+    return df.select("landing_id", "as_of", "coin_id", F.explode("m").alias("currency", "price")).where(
+        ~F.col("coin_id").isin("status", "error")
+    )
 
 
 DATE6, DATE8 = "^[0-9]{6}$", "^[0-9]{8}$"
@@ -329,15 +337,15 @@ def factor_text(payloads: DataFrame) -> DataFrame:
     data = df.where((F.col("_pos") > F.col("_h")) & (F.col("_end").isNull() | (F.col("_pos") < F.col("_end"))) & is_date)
     data = data.withColumn("_d", F.trim(F.col("f")[0]))
     monthly = F.length("_d") == 6
-    ts = F.when(monthly, F.to_timestamp(F.concat("_d", F.lit("01")), "yyyyMMdd")).otherwise(F.to_timestamp("_d", "yyyyMMdd"))
+    ts = F.when(monthly, F.try_to_timestamp(F.concat("_d", F.lit("01")), F.lit("yyyyMMdd"))).otherwise(F.try_to_timestamp("_d", F.lit("yyyyMMdd")))
     data = data.select(
         "landing_id", F.col("symbol").alias("dataset"), F.when(monthly, "monthly").otherwise("daily").alias("frequency"),
-        ts.alias("timestamp"), F.posexplode(F.slice("f", 2, 1_000_000)).alias("_i", "_v"), "_hdr",
+        ts.alias("timestamp"), F.posexplode(F.slice("f", 2, F.size("f"))).alias("_i", "_v"), "_hdr",
     )
     value = _num(F.col("_v"))
     return data.select(
         "landing_id", "dataset", "frequency", "timestamp",
-        F.trim(F.element_at("_hdr", (F.col("_i") + 2).cast("int"))).alias("factor"),
+        F.trim(F.get("_hdr", F.col("_i") + 1)).alias("factor"),
         F.when(value < -90, F.lit(None)).otherwise(value / 100.0).alias("value"),
     )
 
@@ -354,12 +362,12 @@ def factor_table(payloads: DataFrame, region: str | None = None) -> DataFrame:
     date = F.coalesce(
         F.try_to_timestamp(d, F.lit("MM/dd/yyyy")), F.try_to_timestamp(d, F.lit("yyyy-MM-dd")), F.try_to_timestamp(d, F.lit("yyyyMMdd"))
     )
-    rows = rows.withColumn("_ts", date).where(F.col("_ts").isNotNull())
+    rows = rows.withColumn("_ts", date)
     cells = rows.select(
         "landing_id", F.col("symbol").alias("dataset"), F.date_trunc("month", "_ts").alias("timestamp"),
-        F.posexplode(F.slice("f", 2, 1_000_000)).alias("_i", "_v"), "_hdr",
+        F.posexplode(F.slice("f", 2, F.size("f"))).alias("_i", "_v"), "_hdr",
     ).select(
-        "landing_id", "dataset", "timestamp", F.trim(F.element_at("_hdr", (F.col("_i") + 2).cast("int"))).alias("region"),
+        "landing_id", "dataset", "timestamp", F.trim(F.get("_hdr", F.col("_i") + 1)).alias("region"),
         F.trim("_v").alias("_v"),
     )
     non_empty = F.col("_v") != ""
@@ -367,7 +375,7 @@ def factor_table(payloads: DataFrame, region: str | None = None) -> DataFrame:
     cells = cells.withColumn(
         "_ok", F.bool_and(~non_empty | _num(F.col("_v")).isNotNull()).over(numeric)
     ).withColumn("_any", F.bool_or(non_empty).over(numeric))
-    out = cells.where(F.col("_ok") & F.col("_any") & F.col("region").isNotNull())
+    out = cells.where(F.col("_ok") & F.col("_any") & F.col("region").isNotNull() & F.col("timestamp").isNotNull())
     if region is not None:
         out = out.where(F.col("region") == region)
     return out.select("landing_id", "dataset", "timestamp", "region", F.when(non_empty, _num(F.col("_v"))).alias("value"))

@@ -2,7 +2,8 @@
 
 Stores are partitioned by time (year, month, day or hour derived from the UTC
 timestamp) and written with dynamic partition overwrite, so a write replaces
-exactly the partitions its input touches. Files inside a partition are sorted
+exactly the partitions its input touches. Rows are brought together by
+partition, and a partition too large for one task is split over several. Files inside a partition are sorted
 by (provider, symbol, timestamp) so Parquet min/max statistics prune row
 groups for one-series reads.
 """
@@ -43,7 +44,7 @@ def write_partitioned(
     _writer_settings(df.sparkSession)
     out = df
     if partition_cols:
-        out = out.repartition(*partition_cols)
+        out = out.hint("rebalance", *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     writer = out.write.mode(mode).option("compression", "zstd")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from sparkbars.functions.columns import broadcast_if_small, latest_per_key
+from sparkbars.functions.columns import latest_per_key
 from sparkbars.sources import storage
 
 LOG_SCHEMA = StructType(
@@ -78,7 +78,7 @@ def merge_batch(
     touched = latest.select(*parts).distinct()
     merged = latest
     if _path_exists(spark, store_path):
-        current = spark.read.parquet(store_path).join(broadcast_if_small(touched), parts, "left_semi")
+        current = spark.read.parquet(store_path).join(touched, parts, "left_semi")
         merged = latest_per_key(current.select(*cols, *parts).unionByName(latest), key, [order])
     merged = merged.checkpoint(eager=True)
     storage.write_partitioned(merged, store_path, parts, [*key])
