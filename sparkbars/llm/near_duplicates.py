@@ -105,7 +105,7 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
 def _block_confirmer(shingle: int, percent: int):
     """Rows come sorted by block, its members first and then the texts to compare with each of them.
 
-    A pair that meets in several buckets is compared in the first of them only, and a
+    A pair that meets in several buckets is compared in the first of its bands only, without bands in each, and a
     text that is linked with one member of a component skips the others.
     """
 
@@ -124,7 +124,7 @@ def _block_confirmer(shingle: int, percent: int):
                     continue
                 linked = {root}
                 for other, other_bands, other_set in members:
-                    if other not in linked and bands[np.argmax(bands == other_bands)] == bucket:
+                    if other not in linked and (not len(bands) or bands[np.argmax(bands == other_bands)] == bucket):
                         if _alike(own, other_set, percent):
                             linked.add(other)
                             found.append((root, other))
@@ -139,7 +139,7 @@ def link_alike(
     """(node, root) for the nodes that are linked with a smaller one, over any number of links.
 
     ``in_bucket`` has distinct (node, bucket) rows. ``texts_of`` takes the nodes that share a bucket with others and returns their
-    ``node``, ``text`` and ``bands``, the buckets in order. Nodes of one bucket are linked if their shingle sets are alike.
+    ``node``, ``text`` and ``bands``, the buckets in order or nothing. Nodes of one bucket are linked if their shingle sets are alike.
 
     Each bucket's members are first compared with the smallest one. Where a bucket still holds several components, its other members
     are compared with all of it in blocks. So no link within a bucket is lost, and no bucket is gathered in one task.
