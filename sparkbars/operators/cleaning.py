@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -143,6 +143,16 @@ def ohlc_bad(null_guard: bool = False, negative_guard: bool = False):
     return bad
 
 
+def price_fault() -> Column:
+    """Why a bar's prices can't be used, null for a sound bar."""
+    prices = ("open", "high", "low", "close")
+    return (
+        F.when(F.greatest(*[F.col(p).isNull() for p in prices]), "missing price")
+        .when(F.least(*prices) <= 0, "price not above zero")
+        .when(ohlc_bad(), "open, high, low and close disagree")
+    )
+
+
 def enforce_ohlc(df: DataFrame, mode: str = "drop", *, null_guard: bool = False, negative_guard: bool = False) -> DataFrame:
     """drop: good rows only; warn: all rows plus ``is_bad``; strict: fail on any bad row."""
     bad = ohlc_bad(null_guard, negative_guard)

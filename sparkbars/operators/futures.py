@@ -42,7 +42,7 @@ def daily_open_interest(stats: DataFrame) -> DataFrame:
 def settlement_prices(stats: DataFrame) -> DataFrame:
     """Latest settlement price (stat_type 3) per symbol and UTC day."""
     st = stats.where(F.col("stat_type") == 3)
-    order = F.struct("ts_event", "ts_recv")
+    order = F.struct("ts_event", "ts_recv", "price")
     return st.groupBy("symbol", F.to_date("ts_event").alias("date")).agg(F.max_by("price", order).alias("settle"))
 
 
@@ -96,6 +96,30 @@ def front_back(dates: DataFrame, chain: DataFrame) -> DataFrame:
     )
 
 
+def liquidity_shares(panel: DataFrame) -> DataFrame:
+    """Add each contract's share of its product's volume and open interest on the date; null where the sum is 0."""
+    day = Window.partitionBy("product", "date")
+    return panel.withColumns(
+        {f"{c}_share": F.try_divide(F.col(c), F.sum(c).over(day)) for c in ("volume", "open_interest")}
+    )
+
+
+def roll_yield(pairs: DataFrame, settles: DataFrame) -> DataFrame:
+    """Annualised carry from the front to the second contract of ``front_back``, positive when the front one is dearer.
+
+    ``settles`` has settle per symbol and date. The yield is null without two settlements above 0 or two different expiries.
+    """
+    for side in ("front", "back"):
+        named = settles.select(F.col("symbol").alias(f"{side}_symbol"), "date", F.col("settle").alias(f"{side}_settle"))
+        pairs = pairs.join(named, [f"{side}_symbol", "date"], "left")
+    days = F.datediff("back_expiration", "front_expiration").cast("bigint")
+    priced = (F.col("front_settle") > 0) & (F.col("back_settle") > 0)
+    carry = F.when(priced, F.try_divide((F.col("front_settle") / F.col("back_settle") - 1) * 365, days))
+    return pairs.select(
+        "product", "date", "front_symbol", "back_symbol", "front_settle", "back_settle", days.alias("days"), carry.alias("roll_yield")
+    )
+
+
 def _top_two(panel: DataFrame, value: str) -> DataFrame:
     """Per (product, date) with two or more rows: the largest value f and the second b."""
     w = Window.partitionBy("product", "date").orderBy(F.col(value).desc(), F.col("symbol").asc())

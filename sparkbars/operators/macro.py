@@ -73,3 +73,35 @@ def yield_curve(series: DataFrame, threshold: float = 0.5) -> DataFrame:
         "region", "timestamp", "yld10y", "yld5y", "yld2y", s2.alias("slope_10y_2y"), s5.alias("slope_10y_5y"),
         F.when(F.coalesce(s2 > threshold, F.lit(False)), "risk_on").otherwise("risk_off").alias("regime"),
     )
+
+
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def as_known(obs: DataFrame) -> DataFrame:
+    """For every weekday and series the newest observation published by then, with the value it had by then.
+
+    A published value holds until the observation's next revision. Days on which a newer observation holds for good
+    are cut off before the days are laid out, so the rows made stay near those returned.
+    """
+    text = F.trim("value")
+    df = obs.dropDuplicates(["series_id", "date", "realtime_start"]).select(
+        "series_id", F.to_date("date").alias("observation_date"), F.col("realtime_start").alias("released"),
+        F.when(text.rlike(DECIMAL), text.try_cast("double")).alias("value"),
+    )
+    last = df.agg(F.max("released")).first()[0]
+    one = Window.partitionBy("series_id", "observation_date")
+    df = df.withColumns(
+        {
+            "_until": F.lead("released").over(one.orderBy("released")),
+            "_gone": F.max(F.when(F.col("value").isNull(), F.col("released"))).over(one),
+        }
+    )
+    lasting = F.min(F.when(F.col("_gone").isNull() | (F.col("released") > F.col("_gone")), F.col("released"))).over(one)
+    newer = Window.partitionBy("series_id").orderBy(F.unix_date("observation_date").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_lasting", lasting).withColumn("_passed", F.min("_lasting").over(newer)).where("value IS NOT NULL")
+    end = F.least(F.date_sub("_until", 1), F.date_sub("_passed", 1), F.lit(last))
+    df = df.withColumn("_end", end).where("released <= _end")
+    days = df.withColumn("date", F.explode(F.sequence("released", "_end"))).where(F.weekday("date") < 5)
+    newest = F.max_by(F.struct("observation_date", "value", "released"), "observation_date")
+    return days.groupBy("date", "series_id").agg(newest.alias("n")).select("date", "series_id", "n.*")

@@ -75,3 +75,20 @@ def cot_features(cot: DataFrame, prefix: str = "cot_", weeks: int = 52, change_l
         out[f"{prefix}{n}_chg_4w"] = F.col(f"{n}_net") - F.lag(f"{n}_net", change_lag).over(w)
     out[f"{prefix}oi_change_pct"] = F.try_divide(F.lit(100.0) * F.col("oi_change"), oi)
     return cot.select("product", "report_date", *[v.alias(k) for k, v in out.items()])
+
+
+def positioning_extremes(cot: DataFrame, weeks: int = 156, tail: float = 0.1) -> DataFrame:
+    """Reports whose net speculator position ranks in the top or bottom ``tail`` of the product's last ``weeks`` reports.
+
+    Speculators are leveraged money in financial reports and managed money in disaggregated ones. Ties have their
+    average rank. Products have no result before their ``weeks``-th report.
+    """
+    net = F.when(F.col("report_layout") == "financial", F.col("lev_money_net")).otherwise(F.col("managed_money_net"))
+    df = cot.withColumn("net_position", net).where("net_position IS NOT NULL")
+    frame = Window.partitionBy("product").orderBy("report_date").rowsBetween(1 - weeks, 0)
+    df = df.withColumn("_last", F.collect_list("net_position").over(frame)).where(F.size("_last") == weeks)
+    below = F.size(F.filter("_last", lambda x: x < F.col("net_position")))
+    equal = F.size(F.filter("_last", lambda x: x == F.col("net_position")))
+    df = df.withColumn("pct_rank", (below + (equal - 1) / 2) / F.lit(weeks - 1))
+    extreme = F.when(F.col("pct_rank") >= 1 - tail, "top").when(F.col("pct_rank") <= tail, "bottom")
+    return df.select("product", "report_date", "net_position", "pct_rank", extreme.alias("extreme")).where("extreme IS NOT NULL")

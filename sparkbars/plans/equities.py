@@ -159,14 +159,15 @@ def close_correlations(spark: SparkSession, table_dir: str, universe: list[str]
     return out.withColumn("correlation", F.when(valid, F.col("correlation")))
 
 
+def one_return_each(rets: DataFrame) -> DataFrame:
+    """One non-null return per (symbol, timestamp): the vendor's if it has one, else that of the first provider by name."""
+    rets = rets.where(F.col("return").isNotNull()).withColumn("_other", F.col("provider") != VENDOR)
+    return latest_per_key(rets, ["symbol", "timestamp"], ["_other", "provider"], last=False)
+
+
 def _equity_returns(t: Tables) -> DataFrame:
-    """Equity returns, one per (symbol, timestamp), the vendor's series preferred."""
     bars = stored_bars(t).where(F.lower(F.col("asset_class")).isin("equity", "equities"))
-    rets = returns.returns_volatility(bars, SERIES)
-    pick = latest_per_key(
-        rets.withColumn("_pref", (F.col("provider") == VENDOR).cast("int")), ["symbol", "timestamp"], ["_pref", "provider"]
-    )
-    return pick.where(F.col("return").isNotNull()).withColumnRenamed("return", "r")
+    return one_return_each(returns.returns_volatility(bars, SERIES)).withColumnRenamed("return", "r")
 
 
 def cross_sectional_features(spark: SparkSession, table_dir: str, min_names: int = 20) -> DataFrame:

@@ -80,6 +80,19 @@ def front_back_contracts(spark: SparkSession, table_dir: str) -> DataFrame:
     return futures.front_back(dates, futures.contract_chain(t.instrument_defs))
 
 
+def contract_liquidity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every contract's share of its product's volume and open interest per day."""
+    return futures.liquidity_shares(_panel(Tables(spark, table_dir))).select(
+        "product", "date", "symbol", "expiration", "volume", "open_interest", "volume_share", "open_interest_share"
+    )
+
+
+def roll_yield(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Annualised carry between the two nearest contracts of a product, from settlement prices."""
+    settles = futures.settlement_prices(Tables(spark, table_dir).exchange_stats.where("price IS NOT NULL"))
+    return futures.roll_yield(front_back_contracts(spark, table_dir), settles)
+
+
 def contract_valuation(spark: SparkSession, table_dir: str, ticks: float = 1.0) -> DataFrame:
     """Notional and tick value of each daily contract bar from its product specification."""
     t = Tables(spark, table_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
+from sparkbars.operators import derivatives
 from sparkbars.operators.cleaning import ohlc_bad
 from sparkbars.session import scratch_path
 from sparkbars.sources import payloads as P
@@ -39,17 +40,23 @@ def ingest_multi_ticker(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def ingest_kline_csv(spark: SparkSession, table_dir: str) -> DataFrame:
     """Kline and premium-index CSV payloads."""
-    return P.kline_bars(_payloads(spark, table_dir))
+    return P.kline_bars(_payloads(spark, table_dir)).drop("_pos")
 
 
 def ingest_derivative_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Open-interest and long/short ratio rows from metrics CSVs."""
-    return P.derivative_metrics(_payloads(spark, table_dir))
+    return P.derivative_metrics(_payloads(spark, table_dir)).drop("_pos")
 
 
 def ingest_funding_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Funding-rate rows from perpetual-swap payloads."""
-    return P.funding_rates(_payloads(spark, table_dir))
+    return P.funding_rates(_payloads(spark, table_dir)).drop("_pos")
+
+
+def perpetual_panel(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily price, premium, funding and positioning of every perpetual swap."""
+    p = _payloads(spark, table_dir)
+    return derivatives.perpetual_panel(P.kline_bars(p), P.derivative_metrics(p), P.funding_rates(p))
 
 
 def ingest_event_candles(spark: SparkSession, table_dir: str) -> DataFrame:

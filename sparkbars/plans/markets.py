@@ -26,6 +26,14 @@ def cot_features(spark: SparkSession, table_dir: str) -> DataFrame:
     return positioning.cot_features(ingest_cot(spark, table_dir))
 
 
+def cot_positioning_extremes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Weeks with a net speculator position in the top or bottom decile of three years, over current and archived reports."""
+    t = Tables(spark, table_dir)
+    reports = [positioning.ingest_cot(r, t.contract_specs).withColumn("_current", F.lit(n)) for n, r in enumerate((t.cot_archive, t.cot_reports))]
+    both = latest_per_key(reports[0].unionByName(reports[1]), ["product", "report_date"], ["_current"])
+    return positioning.positioning_extremes(both)
+
+
 def _positioned(t: Tables, lag_days: int) -> DataFrame:
     front = futures.front_month(_panel(t)).select("product", "date", "symbol", "close", "volume")
     cot = positioning.ingest_cot(t.cot_reports, t.contract_specs).withColumn(
@@ -73,6 +81,11 @@ def ingest_macro_series(spark: SparkSession, table_dir: str, vintage_date=None)
     return macro.macro_series(Tables(spark, table_dir).macro_obs, vintage_date)
 
 
+def macro_as_known(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily macro values as published by each date, free of later releases and revisions."""
+    return macro.as_known(Tables(spark, table_dir).macro_obs)
+
+
 def align_series(spark: SparkSession, table_dir: str, series_ids=None, forward_fill: bool = True) -> DataFrame:
     """All (or the chosen) macro series aligned on the union of their dates."""
     series = macro.macro_series(Tables(spark, table_dir).macro_obs)

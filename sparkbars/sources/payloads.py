@@ -195,7 +195,7 @@ def kline_bars(payloads: DataFrame) -> DataFrame:
         k(1).alias("open"), k(2).alias("high"), k(3).alias("low"), k(4).alias("close"), k(5).alias("volume"),
         k(7).alias("quote_volume"), F.when(kline, _num(F.get(f, F.lit(8))).cast("bigint")).alias("trade_count"),
         pi(1).alias("premium_index_open"), pi(2).alias("premium_index_high"), pi(3).alias("premium_index_low"),
-        pi(4).alias("premium_index_close"),
+        pi(4).alias("premium_index_close"), "_pos",
     )
 
 
@@ -225,18 +225,18 @@ def derivative_metrics(payloads: DataFrame) -> DataFrame:
         "landing_id",
         F.try_to_timestamp(F.trim(col("create_time")), F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
         F.trim(col("symbol")).alias("symbol"),
-        *[_num(col(src)).alias(dst) for src, dst in METRIC_RENAMES],
+        *[_num(col(src)).alias(dst) for src, dst in METRIC_RENAMES], "_pos",
     )
 
 
 def funding_rates(payloads: DataFrame) -> DataFrame:
     p = landed(payloads, ["funding_json"])
     schema = "struct<data: array<struct<fundingTime: string, fundingRate: string, realizedRate: string>>>"
-    df = p.select("landing_id", "symbol", F.explode(F.from_json("payload", schema)["data"]).alias("r"))
+    df = p.select("landing_id", "symbol", F.posexplode(F.from_json("payload", schema)["data"]).alias("_pos", "r"))
     r = F.col("r")
     return df.select(
         "landing_id", F.timestamp_millis(_num(r["fundingTime"]).cast("bigint")).alias("timestamp"), "symbol",
-        _num(r["fundingRate"]).alias("funding_rate"), _num(r["realizedRate"]).alias("realized_rate"),
+        _num(r["fundingRate"]).alias("funding_rate"), _num(r["realizedRate"]).alias("realized_rate"), "_pos",
     )
 
 
