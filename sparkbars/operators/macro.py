@@ -34,6 +34,8 @@ def complete_grid(df: DataFrame, time: str, key: str, value: str, keys: Sequence
     """
     if keys is None:
         keys = sorted(r[0] for r in df.select(key).distinct().collect())
+    if not keys:
+        return df.select(time, key, value).where(F.lit(False))
     wide = df.groupBy(time).pivot(key, list(keys)).agg(F.first(value))
     structs = [F.struct(F.lit(k).alias(key), F.col(f"`{k}`").alias(value)) for k in keys]
     return wide.select(time, F.inline(F.array(*structs)))

@@ -84,14 +84,14 @@ def clean_factor_table(spark: SparkSession, table_dir: str, region: str | None =
     return P.factor_table(_payloads(spark, table_dir), region)
 
 
-def combine_factors(spark: SparkSession, table_dir: str, datasets=None) -> DataFrame:
-    """Monthly factor datasets aligned on one timeline by a full outer alignment, in long form."""
+def combine_factors(spark: SparkSession, table_dir: str, datasets=None, frequency: str = "monthly") -> DataFrame:
+    """Factor datasets of one frequency, monthly or daily, aligned on one timeline in long form."""
     from sparkbars.operators.macro import complete_grid
 
     p = _payloads(spark, table_dir)
-    text = P.factor_text(p).where(F.col("frequency") == "monthly").select("landing_id", "dataset", "timestamp", "factor", "value")
+    text = P.factor_text(p).where(F.col("frequency") == frequency).select("landing_id", "dataset", "timestamp", "factor", "value")
     table = P.factor_table(p).select("landing_id", "dataset", "timestamp", F.col("region").alias("factor"), "value")
-    rows = text.unionByName(table)
+    rows = text.unionByName(table) if frequency == "monthly" else text
     if datasets is not None:
         rows = rows.where(F.col("dataset").isin(list(datasets)))
     rows = latest_per_key(rows, ["dataset", "timestamp", "factor"], ["landing_id"])

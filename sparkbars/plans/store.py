@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
 from sparkbars.operators import maintenance, returns, validation
-from sparkbars.operators.gaps import missing_ranges
+from sparkbars.operators.gaps import detect_gaps, fill_gaps, missing_ranges
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
 from sparkbars.session import prepare, scratch_path
 from sparkbars.sources import storage
@@ -182,13 +182,21 @@ def full_refresh(spark: SparkSession, table_dir: str, cutoff: str = DEFAULT_CUTO
     return spark.read.parquet(path).select(*MERGE_OUT)
 
 
+def _missing_days(bars: DataFrame, refreshed: DataFrame, method: str) -> DataFrame:
+    """Filled bars for the days that the refreshed series lack."""
+    series = bars.join(refreshed.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    filled = fill_gaps(series, detect_gaps(series, SERIES), SERIES, method).where("is_filled").drop("is_filled")
+    return filled.join(series.groupBy(*SERIES).agg(F.max("asset_class").alias("asset_class")), list(SERIES))
+
+
 def refresh_table(
-    spark: SparkSession, table_dir: str, cutoff: str = DEFAULT_CUTOFF, path: str | None = None
+    spark: SparkSession, table_dir: str, cutoff: str = DEFAULT_CUTOFF, path: str | None = None, fill: str | None = None
 ) -> DataFrame:
     """Merge the landed increment into the store (increment wins), write touched partitions, log changes.
 
     The increment's validation report and the per-series update-log rows are
-    written beside the store; validation never blocks the write.
+    written beside the store; validation never blocks the write. With ``fill`` (forward, backward, interpolate or zero) refreshed
+    series that have gaps also get a bar for every missing calendar day, without a seq.
     """
     t = Tables(spark, table_dir)
     store, inc = _store_and_increment(t, cutoff)
@@ -199,7 +207,12 @@ def refresh_table(
     storage.write_bars(store, f"{base}/bars", "month")
     current = spark.read.parquet(f"{base}/bars").drop("year", "month")
     result = maintenance.upsert(current, inc, BAR_KEY).select(*STORE_COLS)
-    touched = storage.with_time_partitions(inc, "month").select("year", "month").distinct()
+    times = inc.select("timestamp")
+    if fill is not None:
+        filled = _missing_days(result, inc, fill)
+        result = result.unionByName(filled, allowMissingColumns=True)
+        times = times.union(filled.select("timestamp"))
+    touched = storage.with_time_partitions(times, "month").select("year", "month").distinct()
     changed = storage.with_time_partitions(result, "month").join(touched, ["year", "month"], "left_semi")
     staged = scratch_path(spark, "refresh-stage")
     storage.write_partitioned(changed, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
@@ -212,10 +225,15 @@ def refresh_table(
 
 
 def update_ranges(
-    spark: SparkSession, table_dir: str, requested_start: str = "2023-01-01 00:00:00", requested_end: str = DEFAULT_AS_OF
+    spark: SparkSession, table_dir: str, requested_start: str = "2023-01-01 00:00:00", requested_end: str = DEFAULT_AS_OF,
+    keys: list[str] | None = None,
 ) -> DataFrame:
-    """Full, incremental or no update per stored dataset for a requested period."""
-    return maintenance.update_ranges(Tables(spark, table_dir).update_log, requested_start, requested_end)
+    """Full, incremental or no update per dataset for a requested period.
+
+    Looks at the datasets ``keys``, or else at all in the update log; one that was never stored needs a full update.
+    """
+    asked = None if keys is None else spark.createDataFrame([(k,) for k in keys], "dataset_key string")
+    return maintenance.update_ranges(Tables(spark, table_dir).update_log, requested_start, requested_end, asked)
 
 
 def dataset_catalog(spark: SparkSession, table_dir: str, n: int = 10, provider: str | None = None,
