@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkbars.llm.decontamination import benchmark_hits
 from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.near_duplicates import near_duplicates
-from sparkbars.llm.sharding import shard_documents
+from sparkbars.llm.sharding import with_shards
 from sparkbars.llm.staging import staged
 from sparkbars.llm.toxicity import fit_lexicon, toxicity_score
 
@@ -53,8 +53,8 @@ def mix(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Name the shard of every row of the mix."""
-    return shard_documents(docs)
+    """Every row of the mix with the name of its shard."""
+    return with_shards(docs)
 
 
 STAGES = [

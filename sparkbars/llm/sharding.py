@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.llm.staging import staged
@@ -17,26 +17,18 @@ def _prefix(bits: int):
     return F.shiftright("key", KEY_BITS - bits)
 
 
-def shard_documents(docs: DataFrame, *, max_bytes: int = 64 << 20) -> DataFrame:
-    """Give every document a shard so that no shard's texts exceed ``max_bytes`` of UTF-8.
+def _keyed(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_key"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - KEY_BITS).alias("key"),
+        *more,
+    )
 
-    ``docs`` needs ``doc_id`` and ``text``. A document's key is a hash of both. The directory starts at the
-    depth where average buckets fit; only buckets above the limit are split on the next bit of the key, and
-    the others stay as they are. Rows with one key (repeats of the same id and text) can't be parted by more bits;
-    the few buckets that consist of them are cut by a running total. A single text above the limit has a shard to itself.
 
-    Returns one row per input row: ``doc_id``, ``text_key``, ``n_bytes``, ``shard`` (the key's leading bits as text, with a
-    number after a dash where repeats were cut), ``shard_bytes`` and ``shard_documents``. A null text has 0 bytes.
-    """
-    keyed = staged(
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_key"),
-            F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-            F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - KEY_BITS).alias("key"),
-        ),
-        "shard-keys",
-    )
+def _directory(keyed: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The leaf of every slot, and the directory's depth."""
     total = keyed.agg(F.sum("n_bytes")).first()[0] or 0
     depth = min(KEY_BITS, max(0, math.ceil(math.log2(max(1.0, total / max_bytes)))))
     start, leaves, crowded = depth, None, keyed
@@ -61,15 +53,45 @@ def shard_documents(docs: DataFrame, *, max_bytes: int = 64 << 20) -> DataFrame:
         "repeats",
         F.explode(F.expr(f"sequence(shiftleft(prefix, {depth} - depth), shiftleft(prefix + 1, {depth} - depth) - 1)")).alias("slot"),
     )
+    return staged(slots, "shard-directory"), depth
+
+
+def _named(keyed: DataFrame, directory: DataFrame, depth: int, max_bytes: int, *columns: str) -> DataFrame:
+    """The given columns and ``shard`` of every row."""
     name = F.when(F.col("depth") == 0, "all").otherwise(F.expr(f"right(lpad(bin(prefix), {KEY_BITS}, '0'), depth)"))
-    placed = keyed.withColumn("slot", _prefix(depth)).join(staged(slots, "shard-directory"), "slot").withColumn("shard", name)
+    placed = keyed.withColumn("slot", _prefix(depth)).join(directory, "slot").withColumn("shard", name)
     order = Window.partitionBy("shard").orderBy("doc_id", "text_key").rowsBetween(Window.unboundedPreceding, 0)
     per_shard = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.greatest("n_bytes", F.lit(1))))
     cut = placed.where("repeats").withColumn("number", F.floor((F.count("*").over(order) - 1) / per_shard))
-    named = (
+    return (
         placed.where("NOT repeats")
-        .select("doc_id", "text_key", "n_bytes", "shard")
-        .unionByName(cut.select("doc_id", "text_key", "n_bytes", F.concat_ws("-", "shard", F.col("number").cast("string")).alias("shard")))
+        .select(*columns, "shard")
+        .unionByName(cut.select(*columns, F.concat_ws("-", "shard", F.col("number").cast("string")).alias("shard")))
     )
+
+
+def shard_documents(docs: DataFrame, *, max_bytes: int = 64 << 20) -> DataFrame:
+    """Give every document a shard so that no shard's texts exceed ``max_bytes`` of UTF-8.
+
+    ``docs`` needs ``doc_id`` and ``text``. A document's key is a hash of both. The directory starts at the
+    depth where average buckets fit; only buckets above the limit are split on the next bit of the key, and
+    the others stay as they are. Rows with one key (repeats of the same id and text) can't be parted by more bits;
+    the few buckets that consist of them are cut by a running total. A single text above the limit has a shard to itself.
+
+    Returns one row per input row: ``doc_id``, ``text_key``, ``n_bytes``, ``shard`` (the key's leading bits as text, with a
+    number after a dash where repeats were cut), ``shard_bytes`` and ``shard_documents``. A null text has 0 bytes.
+    """
+    keyed = staged(_keyed(docs), "shard-keys")
+    named = _named(keyed, *_directory(keyed, max_bytes), max_bytes, "doc_id", "text_key", "n_bytes")
     sums = named.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_documents"))
     return named.join(sums, "shard").select("doc_id", "text_key", "n_bytes", "shard", "shard_bytes", "shard_documents")
+
+
+def with_shards(docs: DataFrame, *, max_bytes: int = 64 << 20) -> DataFrame:
+    """Every row of ``docs`` with all its columns and its ``shard``, as ``shard_documents`` names it.
+
+    Rows find their shard in the directory, which is small, so texts stay where they are.
+    """
+    directory, depth = _directory(staged(_keyed(docs), "shard-keys"), max_bytes)
+    rows = _keyed(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"]).alias("row"))
+    return _named(rows, directory, depth, max_bytes, "row").select("row.*", "shard")
