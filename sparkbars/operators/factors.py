@@ -69,13 +69,27 @@ def _rows(df: DataFrame, report: str, name: str | Column, periods: str, metrics:
     )
 
 
+def weight_changes(weighted: DataFrame) -> DataFrame:
+    """Absolute change of each symbol's weight from the panel's previous date; an absent symbol weighs nothing."""
+    dates = weighted.select("date").distinct()
+    following = dates.select("date", F.lead("date").over(Window.orderBy("date")).alias("next"))
+    held = weighted.select("symbol", "date", "weight", F.col("spread_bps").alias("now"), F.lit(None).cast("double").alias("before"))
+    left = weighted.join(following.where("next IS NOT NULL"), "date").select(
+        "symbol", F.col("next").alias("date"), -F.col("weight"), F.lit(None).cast("double"), "spread_bps"
+    )
+    return held.union(left).groupBy("symbol", "date").agg(
+        F.abs(F.sum("weight")).alias("change"), F.coalesce(F.max("now"), F.max("before")).alias("spread_bps")
+    )
+
+
 def factor_report(weighted: DataFrame, signals: dict[str, str] = SIGNALS) -> DataFrame:
     """How the signals and the weighted portfolio did, one metric per row.
 
     A signal's daily return is the mean next-day return of the best fifth of names less that of the worst fifth. Its mean,
     deviation and compounded total are given, and the correlation of each pair. Next-day returns don't overlap, so they
-    compound. Sectors have their mean next-day return. Turnover is the sum of absolute weight changes from a symbol's previous day, and
-    its cost is the quoted spread on each change.
+    compound. Sectors have their mean next-day return. Turnover is the sum of absolute weight changes from the panel's previous
+    date, where a symbol that is gone is sold, and its cost is the quoted spread on each change, the last one known for
+    a symbol that is gone.
     """
     long = weighted.select("date", "next_return", F.explode(F.create_map(*[x for n in signals for x in (F.lit(n), F.col(n))])).alias("signal", "level"))
     held = long.where("next_return IS NOT NULL").withColumn(
@@ -91,8 +105,7 @@ def factor_report(weighted: DataFrame, signals: dict[str, str] = SIGNALS) -> Dat
     pairs = pairs.agg(F.corr("r", "s").alias("correlation"), F.count("*").alias("n"))
     by_sector = weighted.groupBy("date", "sector").agg(F.avg("next_return").alias("r")).groupBy("sector")
     by_sector = by_sector.agg(F.avg("r").alias("mean"), F.stddev_samp("r").alias("deviation"), F.count("r").alias("n"))
-    change = F.abs(F.col("weight") - F.lag("weight", 1, 0.0).over(Window.partitionBy("symbol").orderBy("date")))
-    traded = weighted.withColumn("change", change).groupBy("date")
+    traded = weight_changes(weighted).groupBy("date")
     traded = traded.agg(F.sum("change").alias("turnover"), F.sum(F.col("change") * F.col("spread_bps") / 1e4).alias("spread_cost"))
     traded = traded.agg(F.avg("turnover").alias("turnover"), F.avg("spread_cost").alias("spread_cost"), F.count("*").alias("n"))
     parts = [

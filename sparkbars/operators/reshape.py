@@ -58,4 +58,6 @@ def to_stacked(wide: DataFrame, fields: Sequence[str], time: str = "timestamp",
                 dtype = next(types[c] for c in cols.values())
                 parts.append(F.lit(None).cast(dtype).alias(f))
         structs.append(F.struct(*parts))
+    if not structs:
+        return wide.select(time, F.lit("").alias(symbol), *[F.lit(None).cast("double").alias(f) for f in fields]).limit(0)
     return wide.select(time, F.inline(F.array(*structs)))

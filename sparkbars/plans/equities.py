@@ -249,7 +249,8 @@ def universe_filter(spark: SparkSession, table_dir: str, members: DataFrame | No
     table is derived from the data.
     """
     t = Tables(spark, table_dir)
-    if members is None:
+    derived = members is None
+    if derived:
         members = (
             t.price_bars.where(F.lower(F.col("asset_class")).isin("equity", "equities"))
             .select(F.lit("Core").alias("universe"), "symbol")
@@ -261,8 +262,7 @@ def universe_filter(spark: SparkSession, table_dir: str, members: DataFrame | No
 
     key = norm(F.lit(universe))
     chosen = members.where(norm(F.col("universe")) == key).select("symbol").distinct()
-    known = members.where(norm(F.col("universe")) == key).limit(1).count()
-    if known == 0:
+    if not derived and chosen.isEmpty():
         raise ValueError(f"unknown universe {universe!r}")
     bars = stored_bars(t).join(chosen, "symbol", "left_semi")
     return bars.select("provider", "symbol", "timestamp", "open", "high", "low", "close", "volume")

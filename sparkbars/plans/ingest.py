@@ -114,5 +114,4 @@ def ingest_vendor_bars(spark: SparkSession, table_dir: str, path: str | None = N
     bars = latest_per_key(bars, ["source", "symbol", "timestamp"], ["landing_id", "_pos"], last=False)
     out = bars.select("source", "symbol", "timestamp", "open", "high", "low", "close", "volume")
     path = path or scratch_path(spark, "vendor-bars")
-    storage.write_bars(out, path, "month", keys=("source", "symbol"))
-    return spark.read.parquet(path).select("source", "symbol", "timestamp", "open", "high", "low", "close", "volume")
+    return storage.write_bars(out, path, "month", keys=("source", "symbol")).select(*out.columns)

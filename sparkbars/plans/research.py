@@ -40,8 +40,7 @@ def research_panel(spark: SparkSession, table_dir: str, path: str | None = None)
     previous = F.lag("adj_close").over(Window.partitionBy("symbol").orderBy("timestamp"))
     panel = panel.withColumn("return", simple_return(F.col("adj_close"), previous))
     columns = ["symbol", "timestamp", "close", "adj_open", "adj_high", "adj_low", "adj_close", "adj_volume", "return"]
-    storage.write_bars(panel.select(*columns), f"{path}/panel", "month", keys=("symbol",))
-    return spark.read.parquet(f"{path}/panel").select(*columns)
+    return storage.write_bars(panel.select(*columns), f"{path}/panel", "month", keys=("symbol",)).select(*columns)
 
 
 def sector_features(spark: SparkSession, table_dir: str, min_names: int = 3, window: int = 30) -> DataFrame:

@@ -30,30 +30,31 @@ def write_bars(spark: SparkSession, table_dir: str, granularity: str = "month",
         "provider", "symbol", "timestamp", "open", "high", "low", "close", "volume", "split_ratio", "dividend"
     )
     path = path or scratch_path(spark, "bars")
-    storage.write_bars(bars, path, granularity)
-    return spark.read.parquet(path)
+    return storage.write_bars(bars, path, granularity)
 
 
 def read_bars(
     spark: SparkSession, table_dir: str, provider: str | None = None, symbol: str | None = None,
-    start=None, end=None, end_inclusive: bool = False, columns=None,
+    start=None, end=None, end_inclusive: bool = False, columns=None, path: str | None = None,
 ) -> DataFrame:
-    """Bars of one stored series within a time range.
+    """Bars of one series within a time range; nothing is written.
 
-    The bar table is first written as a month-partitioned store; without a series
-    key, the first provider and its first symbol are read.
+    Reads the store that ``write_bars`` left at ``path``, or without one the landed bars of that series alone. Without a
+    series key, the first provider and its first symbol are read.
     """
-    path = scratch_path(spark, "bars")
-    storage.write_bars(stored_bars(Tables(spark, table_dir)), path, "month")
-    store = spark.read.parquet(path)
+    t = Tables(spark, table_dir)
+    bars = t.price_bars if path is None else spark.read.parquet(path)
     if provider is None:
-        provider = smallest_value(store, "provider")
+        provider = smallest_value(bars, "provider")
     if symbol is None:
-        symbol = smallest_value(store.where(F.col("provider") == provider), "symbol")
-    cols = columns or ["timestamp", "open", "high", "low", "close", "volume"]
-    return storage.read_bars(
-        spark, path, provider=provider, symbol=symbol, start=start, end=end, end_inclusive=end_inclusive, columns=cols
+        symbol = smallest_value(bars.where(F.col("provider") == provider), "symbol")
+    found = storage.select_bars(
+        bars, provider=provider, symbol=symbol, start=start, end=end, end_inclusive=end_inclusive,
+        granularity="none" if path is None else "month",
     )
+    if path is None:
+        found = latest_per_key(found, BAR_KEY, ["seq"])
+    return found.select(*(columns or ["timestamp", "open", "high", "low", "close", "volume"]))
 
 
 def entity_datasets(spark: SparkSession, table_dir: str, products: list[str] | None = None, start=None, end=None) -> DataFrame:
@@ -64,8 +65,7 @@ def entity_datasets(spark: SparkSession, table_dir: str, products: list[str] | N
         {"product": F.expr("substring(symbol, 1, length(symbol) - 2)"), "year": F.year("ts_event").cast("int")}
     )
     path = scratch_path(spark, "contracts")
-    storage.write_partitioned(bars, path, ["product", "year"], ["symbol", "ts_event"])
-    loaded = spark.read.parquet(path)
+    loaded = storage.write_partitioned(bars, path, ["product", "year"], ["symbol", "ts_event"])
     if products is not None:
         loaded = loaded.where(F.col("product").isin(list(products)))
     if start is not None:
@@ -161,8 +161,7 @@ def full_refresh(spark: SparkSession, table_dir: str, cutoff: str = DEFAULT_CUTO
     store, inc = _store_and_increment(Tables(spark, table_dir), cutoff)
     result = maintenance.full_refresh(store, inc, SERIES)
     path = path or scratch_path(spark, "refresh")
-    storage.write_bars(store.select(*STORE_COLS), path, "month")
-    stored = spark.read.parquet(path)
+    stored = storage.write_bars(store.select(*STORE_COLS), path, "month")
     touched_rows = (
         storage.with_time_partitions(stored.join(inc.select(*SERIES).distinct(), list(SERIES), "left_semi"), "month")
         .select("year", "month")
@@ -175,11 +174,10 @@ def full_refresh(spark: SparkSession, table_dir: str, cutoff: str = DEFAULT_CUTO
         touched, ["year", "month"], "left_semi"
     )
     staged = scratch_path(spark, "refresh-stage")
-    storage.write_partitioned(new, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
-    staged_df = spark.read.parquet(staged)
+    staged_df = storage.write_partitioned(new, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
     storage.write_partitioned(staged_df, path, ["year", "month"], ["provider", "symbol", "timestamp"])
     storage.remove_empty_partitions(spark, path, touched, staged_df, ["year", "month"])
-    return spark.read.parquet(path).select(*MERGE_OUT)
+    return storage.read_store(spark, path, stored.schema).select(*MERGE_OUT)
 
 
 def _missing_days(bars: DataFrame, refreshed: DataFrame, method: str) -> DataFrame:
@@ -204,8 +202,7 @@ def refresh_table(
     base = path or scratch_path(spark, "refresh-table")
     issues = validation.validation_issues(inc, SERIES)
     issues.write.mode("overwrite").parquet(f"{base}/validation")
-    storage.write_bars(store, f"{base}/bars", "month")
-    current = spark.read.parquet(f"{base}/bars").drop("year", "month")
+    current = storage.write_bars(store, f"{base}/bars", "month").drop("year", "month")
     result = maintenance.upsert(current, inc, BAR_KEY).select(*STORE_COLS)
     times = inc.select("timestamp")
     if fill is not None:
@@ -215,13 +212,13 @@ def refresh_table(
     touched = storage.with_time_partitions(times, "month").select("year", "month").distinct()
     changed = storage.with_time_partitions(result, "month").join(touched, ["year", "month"], "left_semi")
     staged = scratch_path(spark, "refresh-stage")
-    storage.write_partitioned(changed, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
+    merged = storage.write_partitioned(changed, staged, ["year", "month"], ["provider", "symbol", "timestamp"])
     log = maintenance.change_log(
         current, inc, result, BAR_KEY, SERIES, ["open", "high", "low", "close", "volume", "split_ratio", "dividend", "adj_close"]
     ).withColumn("updated_at", F.current_timestamp())
     log.write.mode("append").parquet(f"{base}/update_log")
-    storage.write_partitioned(spark.read.parquet(staged), f"{base}/bars", ["year", "month"], ["provider", "symbol", "timestamp"])
-    return spark.read.parquet(f"{base}/bars").select(*STORE_COLS)
+    bars = storage.write_partitioned(merged, f"{base}/bars", ["year", "month"], ["provider", "symbol", "timestamp"])
+    return bars.select(*STORE_COLS)
 
 
 def update_ranges(
@@ -321,8 +318,7 @@ def migrate_table(spark: SparkSession, table_dir: str, to_version: int | None =
         version = v
     df = df.withColumn("schema_version", F.lit(version))
     path = path or scratch_path(spark, "migrated")
-    storage.write_bars(df, path, "month")
-    return spark.read.parquet(path)
+    return storage.write_bars(df, path, "month")
 
 
 def incremental_ingest(
@@ -347,4 +343,4 @@ def incremental_ingest(
         records, f"{base}/store", f"{base}/update_log", f"{base}/checkpoint", BAR_KEY, "seq", STORE_COLS
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/store").select(*STORE_COLS)
+    return storage.read_store(spark, f"{base}/store", bar_store.store_schema(records.select(*STORE_COLS))).select(*STORE_COLS)

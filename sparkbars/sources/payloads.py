@@ -312,12 +312,13 @@ def market_outcomes(payloads: DataFrame, query: str | None = None) -> DataFrame:
 def price_snapshots(payloads: DataFrame) -> DataFrame:
     """``{coin: {currency: price}}`` snapshots flattened to one row per coin and currency.
 
-    Services answer errors in the same shape; such objects are no coins.
+    Services answer errors in the same shape; an object that holds an ``error_code`` is no coin.
     """
     p = landed(payloads, ["price_map"])
-    df = p.select("landing_id", F.col("landed_at").alias("as_of"), F.explode(F.from_json("payload", "map<string, map<string, double>>")).alias("coin_id", "m"))
-    return df.select("landing_id", "as_of", "coin_id", F.explode("m").alias("currency", "price")).where(
-        ~F.col("coin_id").isin("status", "error")
+    coins = F.explode(F.from_json("payload", "map<string, map<string, string>>")).alias("coin_id", "m")
+    df = p.select("landing_id", F.col("landed_at").alias("as_of"), coins).where("NOT map_contains_key(m, 'error_code')")
+    return df.select("landing_id", "as_of", "coin_id", F.explode("m").alias("currency", "price")).withColumn(
+        "price", F.col("price").try_cast("double")
     )
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 GRANULARITY_COLUMNS = {
     "none": [],
@@ -39,8 +40,11 @@ def write_partitioned(
     partition_cols: Sequence[str],
     sort_cols: Sequence[str] = (),
     mode: str = "overwrite",
-) -> None:
-    """Write Parquet (zstd, microsecond timestamps) replacing only the partitions present in ``df``."""
+) -> DataFrame:
+    """Write Parquet (zstd, microsecond timestamps) replacing only the partitions present in ``df``.
+
+    Returns the store as it is then, with the columns of ``df``, partition columns last.
+    """
     _writer_settings(df.sparkSession)
     out = df
     if partition_cols:
@@ -48,15 +52,24 @@ def write_partitioned(
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     writer = out.write.mode(mode).option("compression", "zstd")
+    for name in sort_cols:
+        if isinstance(df.schema[name].dataType, StringType):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True).option(f"parquet.bloom.filter.adaptive.enabled#{name}", True)
     if partition_cols:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
     writer.parquet(path)
+    return read_store(df.sparkSession, path, df.select(*[c for c in df.columns if c not in partition_cols], *partition_cols).schema)
 
 
-def write_bars(bars: DataFrame, path: str, granularity: str = "month", keys: Sequence[str] = ("provider", "symbol")) -> None:
-    """Write a bar table partitioned by time, replacing only the touched partitions."""
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table stored at ``path``, also where it holds no file to take a schema from."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_bars(bars: DataFrame, path: str, granularity: str = "month", keys: Sequence[str] = ("provider", "symbol")) -> DataFrame:
+    """Write a bar table partitioned by time, replacing only the touched partitions, and return the store."""
     parts = GRANULARITY_COLUMNS[granularity]
-    write_partitioned(with_time_partitions(bars, granularity), path, parts, [*keys, "timestamp"])
+    return write_partitioned(with_time_partitions(bars, granularity), path, parts, [*keys, "timestamp"])
 
 
 def time_partition_filter(granularity: str, start=None, end=None) -> Column:
@@ -81,24 +94,23 @@ def time_partition_filter(granularity: str, start=None, end=None) -> Column:
     return cond
 
 
-def read_bars(
-    spark: SparkSession,
-    path: str,
+def select_bars(
+    bars: DataFrame,
     *,
     provider: str | None = None,
     symbol: str | None = None,
     start=None,
     end=None,
     end_inclusive: bool = False,
-    columns: Sequence[str] | None = None,
     granularity: str = "month",
 ) -> DataFrame:
-    """Bars of one series in ``[start, end)`` (or ``[start, end]``), with optional projection.
+    """Bars of one series in ``[start, end)`` (or ``[start, end]``).
 
-    The time range becomes both a partition predicate (directory pruning) and a
-    pushed-down Parquet filter on ``timestamp``.
+    The time range becomes both a predicate on the partition columns of ``granularity`` (directory pruning) and a
+    pushed-down Parquet filter on ``timestamp``. Row groups without the series are skipped by their statistics,
+    dictionaries and Bloom filters. A null ``provider`` or ``symbol`` selects all.
     """
-    df = spark.read.parquet(path).where(time_partition_filter(granularity, start, end))
+    df = bars.where(time_partition_filter(granularity, start, end))
     if provider is not None:
         df = df.where(F.col("provider") == provider)
     if symbol is not None:
@@ -108,8 +120,6 @@ def read_bars(
     if end is not None:
         e = F.lit(end).cast("timestamp")
         df = df.where(F.col("timestamp") <= e if end_inclusive else F.col("timestamp") < e)
-    if columns is not None:
-        df = df.select(*columns)
     return df
 
 

@@ -59,6 +59,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def store_schema(records: DataFrame, granularity: str = "month") -> StructType:
+    """Columns of the store that keeps ``records``."""
+    return storage.with_time_partitions(records, granularity).schema
+
+
 def merge_batch(
     batch: DataFrame,
     batch_id: int,
@@ -78,7 +83,7 @@ def merge_batch(
     touched = latest.select(*parts).distinct()
     merged = latest
     if _path_exists(spark, store_path):
-        current = spark.read.parquet(store_path).join(touched, parts, "left_semi")
+        current = storage.read_store(spark, store_path, latest.schema).join(touched, parts, "left_semi")
         merged = latest_per_key(current.select(*cols, *parts).unionByName(latest), key, [order])
     merged = merged.checkpoint(eager=True)
     storage.write_partitioned(merged, store_path, parts, [*key])

@@ -44,3 +44,12 @@ def test_report_compounds_daily_spreads(spark):
     assert got["signal", "up", "compounded"] == pytest.approx(0.21)
     assert got["trading", "portfolio", "turnover"] == pytest.approx((1.5 + 3) / 2)
     assert got["trading", "portfolio", "spread_cost"] == pytest.approx((1.5 + 3) / 2 / 1000)
+
+
+def test_turnover_counts_positions_of_symbols_that_leave(spark):
+    rows = [(1, "x", 0.5, 10.0), (1, "y", -0.5, 10.0), (2, "v", 0.5, 20.0), (2, "w", -0.5, 20.0), (3, "x", 0.5, 10.0)]
+    panel = spark.createDataFrame(rows, "date int, symbol string, weight double, spread_bps double")
+    got = {(r.date, r.symbol): (r.change, r.spread_bps) for r in factors.weight_changes(panel).collect()}
+    first = {(1, "x"): (0.5, 10.0), (1, "y"): (0.5, 10.0)}
+    second = {(2, s): (0.5, b) for s, b in (("v", 20.0), ("w", 20.0), ("x", 10.0), ("y", 10.0))}
+    assert got == first | second | {(3, "v"): (0.5, 20.0), (3, "w"): (0.5, 20.0), (3, "x"): (0.5, 10.0)}

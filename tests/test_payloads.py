@@ -41,6 +41,11 @@ def test_error_object_is_no_coin(landing):
     assert [(r.coin_id, r.currency, r.price) for r in got] == [("bitcoin", "usd", 5.0)]
 
 
+def test_a_coin_may_be_called_status(landing):
+    got = payloads.price_snapshots(landing(("price_map", {"status": {"usd": 0.02, "eur": None}}), ("price_map", {"error": "limit"}))).collect()
+    assert sorted((r.coin_id, r.currency, r.price) for r in got) == [("status", "eur", None), ("status", "usd", 0.02)]
+
+
 def test_factor_text_accepts_a_trailing_comma(landing):
     got = payloads.factor_text(landing(("factor_text", "Title\n,Mkt\n202401,1.5,\n202402,-99.99\n\n"))).where("factor IS NOT NULL").orderBy("timestamp").collect()
     assert [(r.factor, r.value) for r in got] == [("Mkt", 0.015), ("Mkt", None)]
