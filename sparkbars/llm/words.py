@@ -8,7 +8,7 @@ that size or by the longest single text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -99,11 +99,11 @@ def range_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
-def split_words(column: pa.Array, in_word: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of each row after lower-casing A-Z."""
+def split_words(column: pa.Array, in_word: np.ndarray | Callable[[np.ndarray], np.ndarray], limit: int = CHUNK_BYTES) -> Iterator[Words]:
+    """The words of each row after lower-casing A-Z; ``in_word`` is a table of bytes, or a function of all bytes where their neighbours matter."""
     for first_row, raw, offsets in text_chunks(column, limit):
         data = LOWER[raw]
-        inside = in_word[data]
+        inside = in_word(data) if callable(in_word) else in_word[data]
         filled = offsets[1:] > offsets[:-1]
         before = np.zeros(len(data), dtype=bool)
         before[1:] = inside[:-1]
