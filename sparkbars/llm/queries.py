@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbars.llm.collocations import collocations
+from sparkbars.llm.conversations import format_conversations, read_conversations
 from sparkbars.llm.copied_paragraphs import copied_paragraphs
 from sparkbars.llm.decontamination import benchmark_hits
 from sparkbars.llm.mixing import mix_sources
@@ -101,3 +103,23 @@ def shared_paragraphs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Paragraphs of each document that an earlier document, or an earlier part of it, has as well."""
     found = copied_paragraphs(_table(spark, table_dir, "documents"))
     return found.select("doc_id", "n_bytes", _covered("spans"), F.size("spans").cast("long").alias("n_spans"), "spans")
+
+
+def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(_table(spark, table_dir, "documents"), support=100, top=2_000)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and sum up what reading them back gives: all turns, and what a model learns to write."""
+    read = read_conversations(format_conversations(turns))
+    said = F.expr("array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')")
+    learnt = F.array_join("learnt", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"),
+        F.sha2(learnt, 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
