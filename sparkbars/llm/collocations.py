@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkbars.llm.filters import shared_filter
 from sparkbars.llm.staging import staged
 from sparkbars.llm.tally import tally
 from sparkbars.llm.words import Words, byte_class, mix, split_words
@@ -105,12 +107,15 @@ def _frequent(least: int, block_bits: int, support: int):
         found = keys[at][np.add.reduceat(counts[order], at, dtype=np.int64) >= least].astype(np.uint64)
         block = np.uint64(table.column("block")[0].as_py())
         slots = ((block << np.uint64(32)) | found) >> np.uint64(32 + block_bits - FILTER_BITS)
-        return pa.table({"slot": pa.array(slots.astype(np.int64))})
+        cells, at = np.unique(slots >> np.uint64(6), return_index=True)
+        bits = np.uint64(1) << (slots & np.uint64(63))
+        merged = np.bitwise_or.reduceat(bits, at) if len(at) else bits
+        return pa.table({"cell": pa.array(cells.view(np.int64)), "bits": pa.array(merged.view(np.int64))})
 
     return merge
 
 
-def _exact_counts(bits: np.ndarray):
+def _exact_counts(filters: Broadcast):
     """Counts of all phrases that pass the filter, and of all words under a null phrase, per language."""
 
     def name(words: Words, first: np.ndarray, sizes: np.ndarray, langs: list[str]) -> Callable[[int], str]:
@@ -123,6 +128,7 @@ def _exact_counts(bits: np.ndarray):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes: dict[str, int] = {}
+        bits = filters.value
 
         def passed():
             for batch in batches:
@@ -134,7 +140,7 @@ def _exact_counts(bits: np.ndarray):
                     found = []
                     for first, value, n in _phrases(words, seeds[rows], 5):
                         slot = value >> np.uint64(64 - FILTER_BITS)
-                        hit = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        hit = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
                         found.append((first[hit], value[hit], np.full(int(hit.sum()), n)))
                     if found:
                         first, value, n = (np.concatenate(x) for x in zip(*found))
@@ -164,11 +170,9 @@ def frequent_phrases(docs: DataFrame, *, support: int = 100) -> DataFrame:
     block_bits = min(24, (-(-blocks // shards) - 1).bit_length())
     keyed = docs.select("text", "lang", F.xxhash64("lang").alias("lang_key"), F.spark_partition_id().alias("part"))
     local = keyed.mapInArrow(_local_counts(shards, block_bits, support), "shard int, block int, phrases binary, counts binary")
-    slots = local.groupBy("shard", "block").applyInArrow(_frequent(-(-support // shards), block_bits, support), "slot long")
-    cells = slots.groupBy(F.expr("slot div 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))").alias("bits")).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype="<i8")
-    bits[cells["cell"].to_numpy(dtype=np.int64)] = cells["bits"].to_numpy(dtype=np.int64)
-    counted = keyed.mapInArrow(_exact_counts(bits.view(np.uint8)), "lang string, phrase string, n long")
+    marks = local.groupBy("shard", "block").applyInArrow(_frequent(-(-support // shards), block_bits, support), "cell long, bits long")
+    filters = shared_filter(marks, 1 << (FILTER_BITS - 6))
+    counted = keyed.mapInArrow(_exact_counts(filters), "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support))
 
 

@@ -6,9 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkbars.llm.filters import shared_filter
 from sparkbars.llm.staging import staged
 from sparkbars.llm.tally import tally
 from sparkbars.llm.words import byte_class, mix, split_words
@@ -87,7 +89,7 @@ def _mark(shards: np.ndarray):
     return mark
 
 
-def _probe(filters: np.ndarray, shards: np.ndarray, least: int):
+def _probe(shared: Broadcast, shards: np.ndarray, least: int):
     """Edits of each word that the filters hold: one character left out, or replaced by a later one.
 
     Every near pair is found from one of its sides: the longer word, or the one whose character comes first.
@@ -99,7 +101,7 @@ def _probe(filters: np.ndarray, shards: np.ndarray, least: int):
 
         def keep(at: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, letter: str) -> None:
             cells, bits = _places(hashes, sizes, shards)
-            for i in at[filters[cells] & bits == bits].tolist():
+            for i in at[shared.value[cells] & bits == bits].tolist():
                 word, k = words[own.word[i]], own.at[i]
                 left.append(word)
                 right.append(word[:k] + letter + word[k + 1 :])
@@ -146,9 +148,7 @@ def near_words(words: DataFrame, *, least_length: int = 7) -> DataFrame:
     sizes = dict(words.groupBy(F.least(F.length("word"), F.lit(LONGEST)).alias("size")).count().collect())
     room = np.array([sizes.get(k, 0) for k in range(LONGEST + 1)], dtype=float)
     shards = np.concatenate([[0], np.floor(np.cumsum(room) / max(room.sum(), 1) * (CELLS - LONGEST - 1)) + np.arange(1, LONGEST + 2)]).astype(np.uint64)
-    cells = words.mapInArrow(_mark(shards), "cell long, bits long").groupBy("cell").agg(F.expr("bit_or(bits)").alias("bits")).toPandas()
-    filters = np.zeros(CELLS, dtype=np.uint64)
-    filters[cells["cell"].to_numpy(dtype=np.int64)] = cells["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    filters = shared_filter(words.mapInArrow(_mark(shards), "cell long, bits long"), CELLS)
     proposed = words.mapInArrow(_probe(filters, shards, least_length), "word string, near string")
     pairs = staged(proposed.join(words.withColumnRenamed("word", "near"), "near", "left_semi").select("word", "near"), "near-words")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
