@@ -21,10 +21,12 @@ _ENDS = ~byte_class(*[(ord(c), ord(c)) for c in PIECE_ENDS])
 _IN_WORD = byte_class((0x20, 0x20), (0x09, 0x0D)) & ~_ENDS
 #: Bits of the filter of locally frequent phrases; its size is fixed, whatever the corpus's size.
 FILTER_BITS = 28
+#: Shards of the corpus. More of them lower the support at which each is mined, and so let more phrases pass that are rare overall.
+SHARDS = 5
 #: UTF-8 bytes of text per block; what a task holds of a shard comes from about so much text.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Phrases gathered in a task before they are counted.
-BUFFERED = 6_000_000
+BUFFERED = 3_000_000
 
 
 def _phrases(words: Words, seeds: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -133,7 +135,7 @@ def _exact_counts(filters: Broadcast):
         def passed():
             for batch in batches:
                 langs, seeds = batch.column("lang").to_pylist(), _seeds(batch)
-                for words in split_words(batch.column("text"), _IN_WORD, BLOCK_BYTES // 8):
+                for words in split_words(batch.column("text"), _IN_WORD, 1 << 20):
                     rows = slice(words.first_row, words.first_row + len(words.bounds) - 1)
                     for lang, n in zip(langs[rows], np.diff(words.bounds).tolist()):
                         sizes[lang] = sizes.get(lang, 0) + n
@@ -159,14 +161,14 @@ def _exact_counts(filters: Broadcast):
 def frequent_phrases(docs: DataFrame, *, support: int = 100) -> DataFrame:
     """(lang, phrase, n): every phrase of 1 to 5 words that a language holds ``support`` times, and its word count under a null phrase.
 
-    The documents are dealt to shards, at most a quarter of ``support`` many. A phrase with that many occurrences has at least its
+    The documents are dealt to ``SHARDS`` shards. A phrase with that many occurrences has at least its
     share of them, ``support`` divided by the number of shards, in one of the shards, however uneven these are. Each shard is mined completely at that
     lower support, spread over ranges of hashes so that a task's memory doesn't grow with the corpus. The
     locally frequent phrases of all shards mark a filter of fixed size, and a second scan counts whatever passes it.
     """
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + volume // BLOCK_BYTES
-    shards = max(1, min(blocks, support // 4))
+    shards = min(blocks, SHARDS)
     block_bits = min(24, (-(-blocks // shards) - 1).bit_length())
     keyed = docs.select("text", "lang", F.xxhash64("lang").alias("lang_key"), F.spark_partition_id().alias("part"))
     local = keyed.mapInArrow(_local_counts(shards, block_bits, support), "shard int, block int, phrases binary, counts binary")
