@@ -117,7 +117,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, s
         "passages",
     )
     sizes = sorted(r[0] for r in passages.select(F.least(F.size("words"), F.lit(shingle))).distinct().collect())
-    least = passages.where(F.size("words") >= shingle).agg(F.min(F.size("words"))).first()[0] or shingle
+    least = passages.where(F.size("words") >= shingle).agg(F.min(F.size("words"))).first()[0] or max(sizes, default=shingle)
     marked = passages.select(F.explode("slots").alias("slot")).groupBy(F.expr("slot div 64").alias("cell"))
     cells = marked.agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))").alias("bits")).toPandas()
     bits = np.zeros(FILTER_BITS // 64, dtype="<i8")
