@@ -31,13 +31,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFram
     return docs.where(toxicity_score(lexicon) < 0.5)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` packed as ``row``, with ``text`` and a ``row_id``: the ``doc_id``, or a hash of id and text where an id has several texts."""
+    text_key = F.xxhash64("text")
+    several = docs.groupBy(F.col("doc_id").alias("of")).agg(F.min(text_key).alias("lo"), F.max(text_key).alias("hi"))
+    several = staged(several.where("of IS NOT NULL AND lo < hi").select("of", F.lit(True).alias("several")), "ids-of-several-texts")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("of"), "text")
+    return rows.join(several, "of", "left").select("row", "text", F.when(F.col("several"), F.xxhash64("of", "text")).otherwise(F.col("of")).alias("row_id"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near-copies; rows without an id all stay."""
-    found = near_duplicates(docs)
-    kept = found.where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("kept_id"))
-    one_each = rows.join(kept, "kept_id", "left_semi").dropDuplicates(["kept_id"])
-    return one_each.unionByName(rows.where("kept_id IS NULL")).select("row.*")
+    """Keep one document of each group of copies and near-copies; rows without an id all stay, and so do different texts under one id."""
+    rows = _identified(docs)
+    kept = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("row_id"))
+    one_each = rows.join(kept.distinct(), "row_id", "left_semi").dropDuplicates(["row_id"])
+    return one_each.select("row").unionByName(rows.where("row_id IS NULL").select("row")).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
