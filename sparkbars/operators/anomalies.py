@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import grade, severity_rank, simple_return
@@ -28,8 +28,10 @@ def _enough_rows(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame
     return df.withColumn("_n_rows", F.count(F.lit(1)).over(p)).where(F.col("_n_rows") >= min_rows).drop("_n_rows")
 
 
-def outliers_mad(returns: DataFrame, keys: Sequence[str], threshold: float = 3.0, min_rows: int = 20) -> DataFrame:
-    """Modified z-score on the median absolute deviation.
+def outliers_mad(
+    returns: DataFrame, keys: Sequence[str], threshold: float | Column = 3.0, min_rows: int = 20, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Modified z-score on the median absolute deviation. Columns named in ``carry`` stay in the result.
 
     ``z = 0.6745 (r - m) / MAD``; a zero MAD falls back to ``1.4826 median |r|``;
     a series whose fallback is also zero yields nothing.
@@ -52,6 +54,7 @@ def outliers_mad(returns: DataFrame, keys: Sequence[str], threshold: float = 3.0
         (F.col("_m") - threshold * F.col("_scale")).alias("expected_low"),
         (F.col("_m") + threshold * F.col("_scale")).alias("expected_high"),
         *[c for c in ("close",) if c in returns.columns],
+        *carry,
     )
 
 
@@ -111,6 +114,11 @@ def volume_spikes(
     df = df.withColumn("_mean", F.when(full, F.avg("volume").over(w))).withColumn(
         "_std", F.when(full, F.stddev_samp("volume").over(w))
     )
+    return _spikes(df, keys, F.lit(threshold), F.lit(min_volume))
+
+
+def _spikes(df: DataFrame, keys: Sequence[str], threshold: Column, min_volume: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """Rows whose volume lies beyond ``threshold`` deviations ``_std`` from ``_mean``."""
     df = df.withColumn("z_score", F.try_divide(F.col("volume") - F.col("_mean"), F.col("_std")))
     df = df.where((F.col("volume") > min_volume) & (F.abs(F.col("z_score")) > threshold))
     return df.select(
@@ -121,20 +129,43 @@ def volume_spikes(
         "z_score",
         (F.col("_mean") - threshold * F.col("_std")).alias("expected_low"),
         (F.col("_mean") + threshold * F.col("_std")).alias("expected_high"),
+        *carry,
     )
 
 
-def stale_prices(bars: DataFrame, keys: Sequence[str], limit: int = 5, close_only: bool = False) -> DataFrame:
-    """Runs of bars equal to their predecessor in OHLC (or close), reported at the run's last bar."""
+def tuned_volume_spikes(
+    bars: DataFrame, keys: Sequence[str], window: str, widest: int, threshold: Column, min_volume: Column, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``volume_spikes`` where the column ``window`` holds each series' own width, at most ``widest``.
+
+    A window frame has one width for all rows, so each row takes the last ``widest`` volumes and uses as many as its series asks for.
+    """
+    frame = Window.partitionBy(*keys).orderBy("timestamp").rowsBetween(-(widest - 1), 0)
+    df = bars.where(F.col("volume").isNotNull()).withColumn("_rows", F.count("*").over(Window.partitionBy(*keys)))
+    df = df.where(F.col("_rows") > F.col(window)).withColumn("_last", F.collect_list(F.col("volume").cast("double")).over(frame))
+    df = df.where(F.size("_last") >= F.col(window)).withColumn("_last", F.expr(f"slice(_last, -{window}, {window})"))
+    df = df.withColumn("_mean", F.expr(f"aggregate(_last, 0D, (total, v) -> total + v) / {window}"))
+    squares = F.expr("aggregate(_last, 0D, (total, v) -> total + (v - _mean) * (v - _mean))")
+    return _spikes(df.withColumn("_std", F.sqrt(F.try_divide(squares, F.col(window) - 1))), keys, threshold, min_volume, carry)
+
+
+def stale_prices(
+    bars: DataFrame, keys: Sequence[str], limit: int | Column = 5, close_only: bool | Column = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Runs of bars equal to their predecessor in OHLC (or close), reported at the run's last bar.
+
+    ``carry`` names columns that are constant within a series and stay in the result; ``limit`` may use them.
+    """
     w = Window.partitionBy(*keys).orderBy("timestamp")
-    fields = ["close"] if close_only else ["open", "high", "low", "close"]
-    same = None
-    for c in fields:
-        eq = F.coalesce(F.col(c) == F.lag(c).over(w), F.lit(False))
-        same = eq if same is None else same & eq
+    same = F.coalesce(F.col("close") == F.lag("close").over(w), F.lit(False))
+    if close_only is not True:
+        all_same = same
+        for c in ("open", "high", "low"):
+            all_same = all_same & F.coalesce(F.col(c) == F.lag(c).over(w), F.lit(False))
+        same = F.when(close_only, same).otherwise(all_same) if isinstance(close_only, Column) else all_same
     df = bars.withColumn("_new", F.when(same, 0).otherwise(1))
     df = df.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = df.groupBy(*keys, "_run").agg(
+    runs = df.groupBy(*keys, *carry, "_run").agg(
         F.min("timestamp").alias("run_start"),
         F.max("timestamp").alias("timestamp"),
         (F.count(F.lit(1)) - 1).alias("_unchanged"),
@@ -146,6 +177,7 @@ def stale_prices(bars: DataFrame, keys: Sequence[str], limit: int = 5, close_onl
         grade(F.col("_unchanged"), [(20, "CRITICAL"), (10, "ERROR"), (5, "WARNING")], "INFO").alias("severity"),
         F.col("_unchanged").cast("double").alias("value"),
         "run_start",
+        *carry,
     )
 
 

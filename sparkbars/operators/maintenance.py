@@ -137,3 +137,31 @@ def dataset_catalog(log: DataFrame, n: int = 10) -> DataFrame:
         "total_rows", "first_timestamp", "last_timestamp", "last_update", "update_count", "update_type",
         "rows_added", "rows_updated", F.col("error_count").cast("int"),
     )
+
+
+def store_status(log: DataFrame, as_of, stale_days: int = 7) -> DataFrame:
+    """Datasets, rows, updates and health in total and by status, asset class, provider and age of the last update.
+
+    Each dataset counts once, with the state of its latest update; grouping sets give all totals from one pass.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    updated = F.col("updated_at")
+    age = F.when(updated < now - F.expr("INTERVAL 30 DAYS"), "stale_30d").when(updated < now - F.expr("INTERVAL 7 DAYS"), "stale_7d").otherwise("fresh")
+    latest = latest_update(log).select("dataset_key", "rows_after", age.alias("age"))
+    updates = log.groupBy("dataset_key").agg(F.count("*").alias("updates"))
+    datasets = dataset_health(log, as_of, stale_days).join(latest, "dataset_key").join(updates, "dataset_key")
+    dimensions = ["status", "asset_class", "provider", "age"]
+    # the status is counted under another name, because outside its own grouping set it is null
+    sets = datasets.withColumn("health", F.col("status")).groupingSets([[], *[[d] for d in dimensions]], *dimensions)
+    name, value = F.lit("all"), F.lit("all")
+    for d in dimensions:
+        name, value = F.when(F.grouping(d) == 0, d).otherwise(name), F.when(F.grouping(d) == 0, F.col(d)).otherwise(value)
+    totals = sets.agg(
+        name.alias("dimension"),
+        value.alias("value"),
+        F.count("*").alias("datasets"),
+        *[F.count_if(F.col("health") == state).alias(state) for state in ("healthy", "stale", "error")],
+        F.sum("rows_after").alias("total_rows"),
+        F.sum("updates").alias("total_updates"),
+    )
+    return totals.where("datasets > 0").drop(*dimensions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.operators import anomalies, asset_rules, instruments, profiling, validation
+from sparkbars.operators import anomalies, asset_rules, instruments, profiling, tuning, validation
 from sparkbars.plans.common import SERIES, smallest_value, stored_bars
 from sparkbars.session import scratch_path
 from sparkbars.sources.tables import Tables
@@ -53,6 +53,11 @@ def detect_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
     return anomalies.detect_anomalies(_priced_bars(Tables(spark, table_dir)), SERIES)
 
 
+def tuned_anomalies(spark: SparkSession, table_dir: str, settings: tuning.DetectorSettings = tuning.DEFAULT_SETTINGS) -> DataFrame:
+    """Anomalies of every daily series under the settings of its symbol and asset class."""
+    return tuning.tuned_anomalies(_priced_bars(Tables(spark, table_dir)), SERIES, settings)
+
+
 def anomaly_statistics(
     spark: SparkSession, table_dir: str, min_severity: str = "INFO", report_path: str | None = None
 ) -> DataFrame:

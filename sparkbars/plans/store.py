@@ -248,6 +248,12 @@ def dataset_health(spark: SparkSession, table_dir: str, as_of: str = DEFAULT_AS_
     return maintenance.dataset_health(Tables(spark, table_dir).update_log, as_of, stale_days)
 
 
+def store_status(spark: SparkSession, table_dir: str, as_of: str | None = None) -> DataFrame:
+    """State of the whole store in total and by status, asset class, provider and age, by default at its latest update."""
+    log = Tables(spark, table_dir).update_log
+    return maintenance.store_status(log, as_of or log.agg(F.max("updated_at")).first()[0])
+
+
 IMPORTANCE_WEIGHT = {"critical": 100, "high": 50, "normal": 10, "low": 1}
 
 
