@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
-from sparkbars.operators import maintenance, returns, validation
+from sparkbars.operators import maintenance, profiling, returns, validation
 from sparkbars.operators.gaps import detect_gaps, fill_gaps, missing_ranges
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
 from sparkbars.session import prepare, scratch_path
@@ -327,6 +327,21 @@ def migrate_table(spark: SparkSession, table_dir: str, to_version: int | None =
     return storage.write_bars(df, path, "month")
 
 
+def _keep_current(spark: SparkSession, table_dir: str, base: str, files_per_trigger: int, profile_path: str | None = None) -> DataFrame:
+    """Merge all landed records into the store below ``base`` and return it."""
+    from sparkbars.streaming import bar_store
+
+    prepare(spark)
+    source = f"{table_dir.rstrip('/')}/price_bars.parquet"
+    schema = spark.read.parquet(source).schema
+    records = as_instants(bar_store.landed_stream(spark, source, schema, files_per_trigger))
+    query = bar_store.keep_store_current(
+        records, f"{base}/store", f"{base}/update_log", f"{base}/checkpoint", BAR_KEY, "seq", STORE_COLS, profile_path=profile_path
+    )
+    query.awaitTermination()
+    return storage.read_store(spark, f"{base}/store", bar_store.store_schema(records.select(*STORE_COLS))).select(*STORE_COLS)
+
+
 def incremental_ingest(
     spark: SparkSession, table_dir: str, path: str | None = None, files_per_trigger: int = 1
 ) -> DataFrame:
@@ -338,15 +353,15 @@ def incremental_ingest(
     same ``path`` the stream resumes from its checkpoint and merges only
     records landed since. Returns the final store.
     """
-    from sparkbars.streaming import bar_store
+    return _keep_current(spark, table_dir, path or scratch_path(spark, "incremental"), files_per_trigger)
 
-    prepare(spark)
-    source = f"{table_dir.rstrip('/')}/price_bars.parquet"
-    schema = spark.read.parquet(source).schema
-    base = path or scratch_path(spark, "incremental")
-    records = as_instants(bar_store.landed_stream(spark, source, schema, files_per_trigger))
-    query = bar_store.keep_store_current(
-        records, f"{base}/store", f"{base}/update_log", f"{base}/checkpoint", BAR_KEY, "seq", STORE_COLS
-    )
-    query.awaitTermination()
-    return storage.read_store(spark, f"{base}/store", bar_store.store_schema(records.select(*STORE_COLS))).select(*STORE_COLS)
+
+def stored_profile(spark: SparkSession, table_dir: str, path: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Column profile of the bar store, kept by month beside it and brought up to date with each landing.
+
+    A landing rewrites the profiles of the months it touches, and the store's profile is merged from all of them.
+    """
+    base = path or scratch_path(spark, "profiled")
+    store = _keep_current(spark, table_dir, base, files_per_trigger, f"{base}/profile")
+    kept = profiling.part_profiles(storage.with_time_partitions(store.limit(0)), ["year", "month"]).schema
+    return profiling.merge_profiles(storage.read_store(spark, f"{base}/profile", kept), store.schema)

@@ -9,7 +9,9 @@ Each micro-batch is merged into the store with ``foreachBatch``:
 3. the merged months are cut from their lineage with a reliable checkpoint
    (the store is both read and overwritten) and written with dynamic partition
    overwrite, replacing exactly those months;
-4. one row describing the batch is written to the update log, in a partition
+4. with a profile path, the columns of just those months are profiled again, so the
+   profile kept beside the store follows every correction;
+5. one row describing the batch is written to the update log, in a partition
    named by the batch id, so a replayed batch rewrites its own row.
 
 Every step is a deterministic function of the store and the batch, and the
@@ -29,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sparkbars.functions.columns import latest_per_key
+from sparkbars.operators import profiling
 from sparkbars.sources import storage
 
 LOG_SCHEMA = StructType(
@@ -73,6 +76,7 @@ def merge_batch(
     order: str = "seq",
     columns: Sequence[str] | None = None,
     granularity: str = "month",
+    profile_path: str | None = None,
 ) -> None:
     """Merge one micro-batch into the store; the largest ``order`` value per key wins."""
     spark = batch.sparkSession
@@ -87,6 +91,8 @@ def merge_batch(
         merged = latest_per_key(current.select(*cols, *parts).unionByName(latest), key, [order])
     merged = merged.checkpoint(eager=True)
     storage.write_partitioned(merged, store_path, parts, [*key])
+    if profile_path:
+        storage.write_partitioned(profiling.part_profiles(merged, parts), profile_path, parts)
     stats = latest.agg(
         F.count(F.lit(1)).alias("keys"),
         F.min("timestamp").alias("first_timestamp"),
@@ -111,6 +117,7 @@ def keep_store_current(
     columns: Sequence[str] | None = None,
     granularity: str = "month",
     available_now: bool = True,
+    profile_path: str | None = None,
 ) -> StreamingQuery:
     """Start the merge stream over a streaming DataFrame of bar records.
 
@@ -119,7 +126,7 @@ def keep_store_current(
     again on the same checkpoint it resumes after the last committed batch.
     """
     writer = records.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(
-        lambda df, batch_id: merge_batch(df, batch_id, store_path, log_path, key, order, columns, granularity)
+        lambda df, batch_id: merge_batch(df, batch_id, store_path, log_path, key, order, columns, granularity, profile_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
