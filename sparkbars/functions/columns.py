@@ -69,3 +69,17 @@ def utc_date(ts: Column) -> Column:
 def day_start(d: Column) -> Column:
     """A date as a UTC midnight timestamp."""
     return F.to_timestamp(d)
+
+
+def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in ``order``, which must leave no ties, without bringing them into one task.
+
+    Rows are dealt to ranges of the order and numbered there; each range starts after the rows of those before it. The
+    ranges are checkpointed, because dealing again could cut them elsewhere.
+    """
+    dealt = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = dealt.groupBy("_range").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return dealt.withColumn("_place", place).join(starts, "_range").withColumn(name, (F.col("_start") + F.col("_place")).cast("int")).drop("_range", "_place", "_start")

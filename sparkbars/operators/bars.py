@@ -65,6 +65,25 @@ def ticks_to_bars(prints: DataFrame, interval: str = "1h", keys: Sequence[str] =
     )
 
 
+def venue_price_gaps(venue_bars: DataFrame) -> DataFrame:
+    """Lowest and highest close among the venues (``publisher_id``) of each symbol and time, and the distance between them.
+
+    Of venues with equal closes the smallest id is named; the percentage is that of the mean close, each venue counting once.
+    """
+    low, high = F.struct("close", "publisher_id"), F.struct("close", -F.col("publisher_id"))
+    per = venue_bars.groupBy("symbol", "timestamp").agg(
+        F.count("*").alias("n_venues"),
+        F.min_by("publisher_id", low).alias("low_venue"),
+        F.min("close").alias("min_price"),
+        F.max_by("publisher_id", high).alias("high_venue"),
+        F.max("close").alias("max_price"),
+        F.avg("close").alias("_mean"),
+    )
+    spread = F.col("max_price") - F.col("min_price")
+    out = per.where("n_venues > 1").withColumns({"spread": spread, "spread_pct": F.try_divide(100 * spread, F.col("_mean"))})
+    return out.drop("_mean")
+
+
 def quoted_spread_bps() -> Column:
     """Relative quoted spread of a print's book in basis points (null without a two-sided book)."""
     bid, ask = F.col("bid_px"), F.col("ask_px")

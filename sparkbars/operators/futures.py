@@ -6,13 +6,13 @@ series logic is a window over product ordered by date.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
-from sparkbars.operators.instruments import parse_contract_symbols
+from sparkbars.operators.instruments import MONTH_CODES, parse_contract_symbols
 from sparkbars.operators.joins import asof_join
 
 ROLL_COLUMNS = ["product", "roll_date", "from_symbol", "to_symbol"]
@@ -294,3 +294,46 @@ def definition_coverage(traded: DataFrame, defined: DataFrame) -> DataFrame:
         "product", "traded_contracts", "defined_contracts", "missing", pct.alias("coverage_pct"),
         F.when(pct == 100.0, "complete").otherwise("incomplete").alias("status"),
     )
+
+
+def contract_checklist(
+    products: DataFrame, panel: DataFrame, defined: DataFrame, years: Sequence[int], months: Mapping[str, Sequence[int]], usual_months: Sequence[int]
+) -> DataFrame:
+    """Contracts that should exist or have bars, with the days of their bars and whether they are defined.
+
+    Every one of ``products`` (product) should have a contract for each of its delivery ``months``, or else the usual ones, of each year.
+    A contract is its product, month and year, so spellings of the year with one or two digits are the same. ``panel`` has ``symbol`` and ``date``
+    and ``defined`` ``symbol``.
+    """
+    key = ["product", "month", "year"]
+    own = F.lit(None).cast("array<int>")
+    for product, listed in months.items():
+        own = F.when(F.col("product") == product, F.array(*map(F.lit, listed)).cast("array<int>")).otherwise(own)
+    expected = (
+        products.select("product", F.explode(F.coalesce(own, F.array(*map(F.lit, usual_months)))).alias("month"))
+        .select("product", "month", F.explode(F.array(*map(F.lit, years))).alias("year"))
+        .distinct()
+        .withColumn("expected", F.lit(True))
+    )
+
+    def contracts(rows: DataFrame) -> DataFrame:
+        return parse_contract_symbols(rows.select("symbol").distinct()).where("parsed").drop("parsed")
+
+    traded = panel.select("symbol", "date").join(contracts(panel), "symbol").groupBy(*key).agg(
+        F.count_distinct("date").alias("days"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    known = contracts(defined).select(*key).distinct().withColumn("defined", F.lit(True))
+    days, expects = F.coalesce("days", F.lit(0).cast("long")), F.coalesce("expected", F.lit(False))
+    code = F.substring(F.lit(MONTH_CODES), F.col("month"), F.lit(1))
+    return expected.join(traded, key, "full").join(known, key, "left").select(
+        "product",
+        F.concat("product", code, F.lpad((F.col("year") % 100).cast("string"), 2, "0")).alias("symbol"),
+        "year",
+        "month",
+        expects.alias("expected"),
+        days.alias("days"),
+        "first_date",
+        "last_date",
+        F.coalesce("defined", F.lit(False)).alias("defined"),
+        F.when(days == 0, "missing").when(~expects, "unexpected").otherwise("present").alias("status"),
+    )

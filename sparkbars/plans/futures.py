@@ -232,3 +232,12 @@ def dataset_summary(spark: SparkSession, table_dir: str) -> DataFrame:
         F.col("rows").cast("bigint"), F.col("contracts").cast("bigint"), (F.col("rows") > 0).alias("has_data"),
     )
     return rows.unionByName(total)
+
+
+def contract_checklist(
+    spark: SparkSession, table_dir: str, years: tuple[int, ...] = (2023, 2024), months: dict[str, list[int]] | None = None
+) -> DataFrame:
+    """Futures contracts that should exist, by default four a year, and which of them lack bars or a definition."""
+    t = Tables(spark, table_dir)
+    defined = t.instrument_defs.where("instrument_class = 'F'").select(F.col("raw_symbol").alias("symbol"))
+    return futures.contract_checklist(t.contract_specs.select("product"), _panel(t), defined, years, months or {}, (3, 6, 9, 12))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
-from sparkbars.operators import derivatives
+from sparkbars.operators import derivatives, feeds
 from sparkbars.operators.cleaning import ohlc_bad
 from sparkbars.session import scratch_path
 from sparkbars.sources import payloads as P
@@ -115,3 +115,18 @@ def ingest_vendor_bars(spark: SparkSession, table_dir: str, path: str | None = N
     out = bars.select("source", "symbol", "timestamp", "open", "high", "low", "close", "volume")
     path = path or scratch_path(spark, "vendor-bars")
     return storage.write_bars(out, path, "month", keys=("source", "symbol")).select(*out.columns)
+
+
+BAR_DIALECTS = (*P.ARRAY_DIALECTS, *P.RECORD_DIALECTS, "columnar", "kline_csv")
+
+
+def feed_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What every bar feed delivers: empty payloads, missing columns and faulty bars."""
+    landed = P.landed(_payloads(spark, table_dir), BAR_DIALECTS)
+    bars = None
+    for parse in (P.array_bars, P.record_bars, P.columnar_bars, P.kline_bars):
+        own = parse(landed).select(*P.BAR_COLUMNS)
+        bars = own if bars is None else bars.unionByName(own)
+    # five-field arrays have no volume; the parser's 0 stands for none
+    volume = F.when(F.col("source") != "array_short", F.col("volume"))
+    return feeds.feed_report(landed, bars.withColumn("volume", volume))

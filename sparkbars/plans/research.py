@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import simple_return
-from sparkbars.operators import adjustments, returns
+from sparkbars.operators import adjustments, peers, returns
 from sparkbars.operators.cleaning import price_fault
 from sparkbars.plans.common import BAR_KEY, SERIES, stored_bars
 from sparkbars.plans.equities import _vendor_bars, one_return_each
@@ -21,6 +21,12 @@ def adjusted_returns(spark: SparkSession, table_dir: str) -> DataFrame:
     return out.select("symbol", "timestamp", "close", "adjusted_return", "vendor_return")
 
 
+def return_peers(spark: SparkSession, table_dir: str, k: int = 10, min_common: int = 60) -> DataFrame:
+    """The equities whose adjusted daily returns move most closely with each one's own."""
+    rets = adjustments.adjusted_returns(_vendor_bars(Tables(spark, table_dir)))
+    return peers.return_peers(rets.select("symbol", "timestamp", F.col("adjusted_return").alias("r")), k, min_common)
+
+
 def adjustment_lookahead_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Days on which splits and dividends count, as known then, as known now and as stored."""
     t = Tables(spark, table_dir)

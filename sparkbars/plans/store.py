@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.functions.columns import latest_per_key
+from sparkbars.functions.columns import latest_per_key, with_rank
 from sparkbars.operators import maintenance, profiling, returns, validation
 from sparkbars.operators.gaps import detect_gaps, fill_gaps, missing_ranges
+from sparkbars.operators.migrations import Migration, rehearse
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
 from sparkbars.session import prepare, scratch_path
 from sparkbars.sources import storage
@@ -262,8 +263,6 @@ def backfill_priorities(
     max_age_days: int = 30, k: int | None = None,
 ) -> DataFrame:
     """Recently updated series with long interior gaps, ranked by gap size, age and importance."""
-    from pyspark.sql import Window
-
     t = Tables(spark, table_dir)
     now = F.lit(as_of).cast("timestamp")
     last = maintenance.latest_update(t.update_log)
@@ -278,8 +277,7 @@ def backfill_priorities(
     for name, value in IMPORTANCE_WEIGHT.items():
         weight = F.when(F.col("importance") == name, F.lit(value)).otherwise(weight)
     df = df.withColumn("score", (2 * F.col("gap_days") + F.col("age_days") + weight).cast("double"))
-    w = Window.orderBy(F.col("score").desc(), F.col("symbol").asc(), F.col("provider").asc())
-    df = df.withColumn("rank", F.row_number().over(w).cast("int"))
+    df = with_rank(df, [F.desc("score"), F.asc("symbol"), F.asc("provider")])
     if k is not None:
         df = df.where(F.col("rank") <= k)
     return df.select("provider", "symbol", "gap_days", "age_days", "importance", "score", "rank")
@@ -327,6 +325,20 @@ def migrate_table(spark: SparkSession, table_dir: str, to_version: int | None =
     return storage.write_bars(df, path, "month")
 
 
+PRICE_NAMES = ["Open", "High", "Low", "Close"]
+# Steps of the bar table's schema with the way back.
+REVERSIBLE_STEPS = [
+    Migration("1.0.0", lambda df: df.withColumn("volume", F.lit(0.0)), lambda df: df.drop("volume")),
+    Migration("1.1.0", _lower_names, lambda df: df.toDF(*[next((p for p in PRICE_NAMES if p.lower() == c), c) for c in df.columns])),
+]
+
+
+def migration_rehearsal(spark: SparkSession, table_dir: str, path: str | None = None) -> DataFrame:
+    """Upgrade a copy of the landed bars step by step, roll back, and show that no row was lost or changed."""
+    bars = Tables(spark, table_dir).price_bars.select("seq", "provider", "symbol", "timestamp", *[F.col(p.lower()).alias(p) for p in PRICE_NAMES])
+    return rehearse(bars, "0.0.0", REVERSIBLE_STEPS, path or scratch_path(spark, "rehearsal"))
+
+
 def _keep_current(spark: SparkSession, table_dir: str, base: str, files_per_trigger: int, profile_path: str | None = None) -> DataFrame:
     """Merge all landed records into the store below ``base`` and return it."""
     from sparkbars.streaming import bar_store

@@ -56,6 +56,12 @@ def consolidate_venues(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def venue_price_gaps(spark: SparkSession, table_dir: str, interval: str = "1d") -> DataFrame:
+    """Cheapest and dearest venue of each symbol and day by closing price, where at least two venues traded it."""
+    prints = bars.clean_prints(Tables(spark, table_dir).ticks)
+    return bars.venue_price_gaps(bars.ticks_to_bars(prints, interval, keys=("symbol", "publisher_id")))
+
+
 def order_flow(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per symbol and minute: buy/sell size, imbalance, best quotes and relative spread."""
     return bars.order_flow(bars.clean_prints(Tables(spark, table_dir).ticks), "1m")
