@@ -43,15 +43,29 @@ def clean_prints(ticks: DataFrame) -> DataFrame:
     )
 
 
+def bucketed_prints(ticks: DataFrame, interval: str, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """``clean_prints`` with the start of each print's bar as ``timestamp``, ready to be grouped by ``keys`` and that time.
+
+    A replayed print repeats the whole row, so its copies fall into the same bar. The prints are therefore dealt out by bar
+    once, and both the duplicates and the bars are found there.
+    """
+    prints = ticks.withColumn("symbol", F.trim("symbol")).where("price IS NOT NULL").withColumn("timestamp", bucket_start(F.col("ts_event"), interval))
+    return prints.repartition(*keys, "timestamp").dropDuplicates([*keys, "timestamp", "trade_id"])
+
+
+def _in_buckets(prints: DataFrame, interval: str) -> DataFrame:
+    return prints if "timestamp" in prints.columns else prints.withColumn("timestamp", bucket_start(F.col("ts_event"), interval))
+
+
 def ticks_to_bars(prints: DataFrame, interval: str = "1h", keys: Sequence[str] = ("symbol",),
                   extra: Sequence[Column] = ()) -> DataFrame:
     """Tumbling OHLC bars per key: open of the earliest print (ties: smallest trade_id),
     close of the latest (ties: largest trade_id), max/min price, summed size, print count,
-    and any ``extra`` aggregates. The timestamp is always the bucket start; empty
-    buckets are absent."""
+    and any ``extra`` aggregates. The timestamp is always the bucket start, that of
+    ``bucketed_prints`` if the prints come from there; empty buckets are absent."""
     order = F.struct(F.col("ts_event"), F.col("trade_id"))
     return (
-        prints.withColumn("timestamp", bucket_start(F.col("ts_event"), interval))
+        _in_buckets(prints, interval)
         .groupBy(*keys, "timestamp")
         .agg(
             F.min_by("price", order).alias("open"),
@@ -130,7 +144,7 @@ def order_flow(prints: DataFrame, interval: str = "1m") -> DataFrame:
     """Signed size, imbalance and quoted spread per symbol and bucket."""
     has_book = F.col("bid_px").isNotNull() & F.col("ask_px").isNotNull()
     agg = (
-        prints.withColumn("timestamp", bucket_start(F.col("ts_event"), interval))
+        _in_buckets(prints, interval)
         .groupBy("symbol", "timestamp")
         .agg(
             F.coalesce(F.sum(F.when(F.col("side") == "B", F.col("size"))), F.lit(0)).alias("buy_size"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
-from sparkbars.operators.bars import clean_prints, ticks_to_bars
+from sparkbars.operators.bars import bucketed_prints, ticks_to_bars
 from sparkbars.sources.tables import Tables
 
 SERIES = ("provider", "symbol")
@@ -23,7 +23,7 @@ def stored_bars(t: Tables, provider: str | None = None) -> DataFrame:
 
 def tick_bars(t: Tables, interval: str) -> DataFrame:
     """Bars of trimmed, priced, de-duplicated trade prints."""
-    return ticks_to_bars(clean_prints(t.ticks), interval)
+    return ticks_to_bars(bucketed_prints(t.ticks, interval), interval)
 
 
 def smallest_value(df: DataFrame, column: str):

@@ -49,8 +49,8 @@ def resample_bars(spark: SparkSession, table_dir: str, every: str = "1d") -> Dat
 
 def consolidate_venues(spark: SparkSession, table_dir: str) -> DataFrame:
     """Consolidated minute bars across venues, open and close from the busiest venue."""
-    prints = bars.clean_prints(Tables(spark, table_dir).ticks)
-    venue = bars.ticks_to_bars(prints, "1m", keys=("symbol", "publisher_id"))
+    keys = ("symbol", "publisher_id")
+    venue = bars.ticks_to_bars(bars.bucketed_prints(Tables(spark, table_dir).ticks, "1m", keys), "1m", keys)
     return bars.consolidate_venues(venue).select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume", "n_venues"
     )
@@ -58,13 +58,13 @@ def consolidate_venues(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def venue_price_gaps(spark: SparkSession, table_dir: str, interval: str = "1d") -> DataFrame:
     """Cheapest and dearest venue of each symbol and day by closing price, where at least two venues traded it."""
-    prints = bars.clean_prints(Tables(spark, table_dir).ticks)
-    return bars.venue_price_gaps(bars.ticks_to_bars(prints, interval, keys=("symbol", "publisher_id")))
+    keys = ("symbol", "publisher_id")
+    return bars.venue_price_gaps(bars.ticks_to_bars(bars.bucketed_prints(Tables(spark, table_dir).ticks, interval, keys), interval, keys))
 
 
 def order_flow(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per symbol and minute: buy/sell size, imbalance, best quotes and relative spread."""
-    return bars.order_flow(bars.clean_prints(Tables(spark, table_dir).ticks), "1m")
+    return bars.order_flow(bars.bucketed_prints(Tables(spark, table_dir).ticks, "1m"), "1m")
 
 
 def hourly_return_outliers(spark: SparkSession, table_dir: str, threshold: float = 3.0) -> DataFrame:
@@ -117,7 +117,7 @@ def minute_panel(t: Tables, min_bars: int = 300) -> DataFrame:
     quoted spread in basis points and the 30-bar forward return. Rolling values
     need a full frame. All frames are row windows over one symbol's minutes.
     """
-    minute = bars.ticks_to_bars(bars.clean_prints(t.ticks), "1m", extra=[F.avg(bars.quoted_spread_bps()).alias("_spread")])
+    minute = bars.ticks_to_bars(bars.bucketed_prints(t.ticks, "1m"), "1m", extra=[F.avg(bars.quoted_spread_bps()).alias("_spread")])
     day = Window.partitionBy("symbol", F.to_date("timestamp"))
     kept = minute.withColumn("_n", F.count(F.lit(1)).over(day)).where(F.col("_n") >= min_bars)
     w = Window.partitionBy("symbol").orderBy("timestamp")

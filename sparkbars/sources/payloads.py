@@ -63,69 +63,71 @@ _SECONDS = "struct<Data: struct<Data: array<struct<time: bigint, open: double, h
 _MID = "struct<candles: array<struct<time: string, volume: double, mid: struct<o: string, h: string, l: string, c: string>>>>"
 
 
-def _records(p: DataFrame, source: str, schema: str, path: Sequence[str]) -> DataFrame:
-    parsed = F.from_json("payload", schema)
-    for key in path:
-        parsed = parsed[key]
-    return p.where(F.col("source") == source).select(
-        "landing_id", "source", "symbol", F.posexplode(parsed).alias("_pos", "r")
-    )
+def _bar(time: Column, prices: Sequence[Column], volume: Column, **extra: Column) -> Column:
+    """One parsed record; every dialect gives the same fields."""
+    named = zip(("timestamp", "open", "high", "low", "close", "volume"), (time, *prices, volume))
+    none = F.lit(None).cast("double")
+    return F.struct(*[c.alias(n) for n, c in named], *[extra.get(n, none).alias(n) for n in RECORD_EXTRA])
+
+
+def _iso_bar(r: Column) -> Column:
+    extra = {"adj_open": r["adjOpen"], "adj_high": r["adjHigh"], "adj_low": r["adjLow"], "adj_close": r["adjClose"]}
+    prices = [r[c] for c in ("open", "high", "low", "close")]
+    return _bar(F.try_to_timestamp(r["date"]), prices, r["volume"], **extra, dividend=r["divCash"], split_factor=r["splitFactor"])
+
+
+def _adjusted_bar(r: Column) -> Column:
+    return _bar(F.try_to_timestamp(r["date"]), [r[c] for c in ("open", "high", "low", "close")], r["volume"], adj_close=r["adjusted_close"])
+
+
+def _values_bar(r: Column) -> Column:
+    time = F.try_to_timestamp(r["datetime"], F.lit("yyyy-MM-dd HH:mm:ss"))
+    return _bar(time, [_num(r[c]) for c in ("open", "high", "low", "close")], _num(r["volume"]))
+
+
+def _ms_bar(r: Column) -> Column:
+    return _bar(F.timestamp_millis(r["t"]), [r[c] for c in "ohlc"], r["v"])
+
 
+def _seconds_bar(r: Column) -> Column:
+    return _bar(F.timestamp_seconds(r["time"]), [r[c] for c in ("open", "high", "low", "close")], r["volumefrom"])
 
-def _null(*names: str) -> list[Column]:
-    return [F.lit(None).cast("double").alias(n) for n in names]
+
+def _mid_bar(r: Column) -> Column:
+    return _bar(F.try_to_timestamp(r["time"]), [F.coalesce(_num(r["mid"][c]), F.lit(0.0)) for c in "ohlc"], r["volume"])
+
+
+# Of each record dialect: the payload's schema, the way to its records, and how a record becomes a bar.
+RECORD_PARSERS = {
+    "record_iso": (_ISO, [], _iso_bar),
+    "record_adjusted": (_ADJ, [], _adjusted_bar),
+    "record_values": (_VALUES, ["values"], _values_bar),
+    "record_ms": (_MS, ["results"], _ms_bar),
+    "record_seconds": (_SECONDS, ["Data", "Data"], _seconds_bar),
+    "record_mid": (_MID, ["candles"], _mid_bar),
+}
 
 
 def record_bars(payloads: DataFrame) -> DataFrame:
     """One JSON object per bar in six dialects; missing columns are null.
 
-    ``record_seconds`` keeps the last record of a repeated time, ``record_mid`` the first.
+    The source of a payload picks its parser, so all dialects are read in one pass. ``record_seconds`` keeps the last record of a
+    repeated time, ``record_mid`` the first.
     """
-    p = landed(payloads, RECORD_DIALECTS)
-    r = F.col("r")
-    key = ["landing_id", "source", "symbol", "_pos"]
-    iso = _records(p, "record_iso", _ISO, []).select(
-        *key, F.try_to_timestamp(r["date"]).alias("timestamp"), r["open"].alias("open"), r["high"].alias("high"),
-        r["low"].alias("low"), r["close"].alias("close"), r["volume"].alias("volume"),
-        r["adjOpen"].alias("adj_open"), r["adjHigh"].alias("adj_high"), r["adjLow"].alias("adj_low"),
-        r["adjClose"].alias("adj_close"), r["divCash"].alias("dividend"), r["splitFactor"].alias("split_factor"),
-    )
-    adjusted = _records(p, "record_adjusted", _ADJ, []).select(
-        *key, F.try_to_timestamp(r["date"]).alias("timestamp"), r["open"].alias("open"), r["high"].alias("high"),
-        r["low"].alias("low"), r["close"].alias("close"), r["volume"].alias("volume"),
-        *_null("adj_open", "adj_high", "adj_low"), r["adjusted_close"].alias("adj_close"), *_null("dividend", "split_factor"),
-    )
-    values = _records(p, "record_values", _VALUES, ["values"]).select(
-        *key, F.try_to_timestamp(r["datetime"], F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
-        _num(r["open"]).alias("open"), _num(r["high"]).alias("high"), _num(r["low"]).alias("low"),
-        _num(r["close"]).alias("close"), _num(r["volume"]).alias("volume"), *_null(*RECORD_EXTRA),
-    )
-    ms = _records(p, "record_ms", _MS, ["results"]).select(
-        *key, F.timestamp_millis(r["t"]).alias("timestamp"), r["o"].alias("open"), r["h"].alias("high"),
-        r["l"].alias("low"), r["c"].alias("close"), r["v"].alias("volume"), *_null(*RECORD_EXTRA),
-    )
-    seconds = _records(p, "record_seconds", _SECONDS, ["Data", "Data"]).select(
-        *key, F.timestamp_seconds(r["time"]).alias("timestamp"), r["open"].alias("open"), r["high"].alias("high"),
-        r["low"].alias("low"), r["close"].alias("close"), r["volumefrom"].alias("volume"), *_null(*RECORD_EXTRA),
-    )
-    mid = _records(p, "record_mid", _MID, ["candles"]).select(
-        *key, F.try_to_timestamp(r["time"]).alias("timestamp"),
-        F.coalesce(_num(r["mid"]["o"]), F.lit(0.0)).alias("open"), F.coalesce(_num(r["mid"]["h"]), F.lit(0.0)).alias("high"),
-        F.coalesce(_num(r["mid"]["l"]), F.lit(0.0)).alias("low"), F.coalesce(_num(r["mid"]["c"]), F.lit(0.0)).alias("close"),
-        r["volume"].alias("volume"), *_null(*RECORD_EXTRA),
-    )
-    seconds = _keep_one_per_time(seconds, last=True)
-    mid = _keep_one_per_time(mid, last=False)
-    out = iso
-    for part in (adjusted, values, ms, seconds, mid):
-        out = out.unionByName(part)
-    return _select_bars(out.where("timestamp IS NOT NULL"), RECORD_EXTRA)
-
-
-def _keep_one_per_time(df: DataFrame, last: bool) -> DataFrame:
-    """Within one payload keep the last (or first) record of each repeated timestamp."""
-    w = Window.partitionBy("landing_id", "timestamp").orderBy(F.col("_pos").desc() if last else F.col("_pos").asc())
-    return df.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    records = None
+    for source, (schema, path, bar) in RECORD_PARSERS.items():
+        found = F.from_json("payload", schema)
+        for key in path:
+            found = found[key]
+        parsed, own = F.transform(found, bar), F.col("source") == source
+        records = F.when(own, parsed) if records is None else records.when(own, parsed)
+    key = ["landing_id", "source", "symbol"]
+    rows = landed(payloads, RECORD_DIALECTS).select(*key, F.posexplode(records).alias("_pos", "r")).where("r.timestamp IS NOT NULL")
+    rows = rows.select(*key, "_pos", "r.*")
+    wanted = F.when(F.col("source") == "record_seconds", -F.col("_pos")).otherwise(F.col("_pos"))
+    again = F.row_number().over(Window.partitionBy("landing_id", "timestamp").orderBy(wanted))
+    once = F.col("source").isin("record_seconds", "record_mid")
+    return _select_bars(rows.withColumn("_again", again).where((F.col("_again") == 1) | ~once), RECORD_EXTRA)
 
 
 def columnar_bars(payloads: DataFrame) -> DataFrame:

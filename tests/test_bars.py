@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from sparkbars.operators.bars import clean_prints, consolidate_venues, order_flow, resample_bars, ticks_to_bars
+from sparkbars.operators.bars import bucketed_prints, clean_prints, consolidate_venues, order_flow, resample_bars, ticks_to_bars
 
 T0 = dt.datetime(2024, 3, 4, 9, 0, 0)
 
@@ -97,6 +97,10 @@ def test_order_flow_signed_sizes_and_spread(spark):
     assert one_sided.best_bid is None and one_sided.rel_spread is None
 
 
-def test_bars_plan_is_one_aggregation(spark):
-    plan = ticks_to_bars(clean_prints(prints_df(spark)), "1h")
-    assert plan.where(F.col("symbol") == "AAPL").count() == 2
+def test_prints_are_shuffled_once(spark):
+    """Duplicates and bars are found in one exchange, also per venue, and equal those of cleaned prints."""
+    for keys in (("symbol",), ("symbol", "publisher_id")):
+        bars = ticks_to_bars(bucketed_prints(prints_df(spark), "1h", keys), "1h", keys)
+        plan = bars._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        assert sorted(bars.collect()) == sorted(ticks_to_bars(clean_prints(prints_df(spark)), "1h", keys).collect())
