@@ -191,13 +191,12 @@ def _sample_flag(check: Check) -> str:
     return "f_dup_first" if check.name == "duplicate_timestamps" else check.flag
 
 
-def run_checks(
+def check_totals(
     bars: DataFrame, keys: Sequence[str], checks: Sequence[Check], extra_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Evaluate ``checks`` on every series of ``bars`` (which carries the threshold columns).
+    """One row per series of ``bars`` (which carries the threshold columns) with its ``rows`` and what each check found.
 
-    Returns one issue row per (series, check) that found rows. ``sample_times``
-    holds the first ten offending timestamps in ascending order.
+    ``found`` has an entry per check in their order. ``sample_times`` are the first ten offending timestamps in ascending order.
     """
     df = _prepare(bars, keys)
     df = df.withColumns(
@@ -208,7 +207,7 @@ def run_checks(
     )
     sample_flags = sorted({_sample_flag(c) for c in checks})
     df = _running(df, keys, sample_flags)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for k in extra_keys:
         aggs.append(F.first(k).alias(k))
     for i, chk in enumerate(checks):
@@ -233,8 +232,18 @@ def run_checks(
             for i, chk in enumerate(checks)
         ]
     )
-    out = agg.select(*keys, *extra_keys, "_rows", F.inline(issues)).where(F.col("row_count") > 0)
-    return out
+    return agg.select(*keys, *extra_keys, "rows", issues.alias("found"))
+
+
+def run_checks(
+    bars: DataFrame, keys: Sequence[str], checks: Sequence[Check], extra_keys: Sequence[str] = ()
+) -> DataFrame:
+    """One issue row per (series, check) that found rows."""
+    return issue_rows(check_totals(bars, keys, checks, extra_keys), [*keys, *extra_keys])
+
+
+def issue_rows(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return totals.select(*columns, F.inline("found")).where(F.col("row_count") > 0)
 
 
 def bar_check(bars: DataFrame, keys: Sequence[str], group: str, **params) -> DataFrame:
@@ -256,13 +265,17 @@ def validation_issues(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     return run_checks(df, keys, ALL_BAR_CHECKS, extra_keys=("preset",))
 
 
-def validation_summary(bars: DataFrame, issues: DataFrame, keys: Sequence[str]) -> DataFrame:
+def validation_totals(bars: DataFrame, keys: Sequence[str], skip: Sequence[str] = ()) -> DataFrame:
+    """What all bar checks but those of the groups in ``skip`` find in every series under its asset-class preset."""
+    checks = [c for group, listed in BAR_CHECKS.items() if group not in skip for c in listed]
+    return check_totals(with_preset(bars), keys, checks, extra_keys=("preset",))
+
+
+def validation_summary(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series: rows, issue counts by severity and pass/fail (fails on ERROR or CRITICAL)."""
-    series = with_preset(bars).groupBy(*keys).agg(F.first("preset").alias("preset"), F.count(F.lit(1)).alias("rows"))
-    counts = issues.groupBy(*keys).agg(
-        *[F.count_if(F.col("severity") == s).alias(f"n_{s.lower()}") for s in ("CRITICAL", "ERROR", "WARNING", "INFO")]
-    )
-    out = series.join(counts, list(keys), "left")
-    ncols = ["n_critical", "n_error", "n_warning", "n_info"]
-    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ncols})
-    return out.select(*keys, "preset", "rows", *ncols, ((F.col("n_critical") + F.col("n_error")) == 0).alias("passed"))
+    counts = {
+        f"n_{s.lower()}": F.expr(f"size(filter(found, f -> f.row_count > 0 AND f.severity = '{s}'))").cast("bigint")
+        for s in ("CRITICAL", "ERROR", "WARNING", "INFO")
+    }
+    out = totals.withColumns(counts)
+    return out.select(*keys, "preset", "rows", *counts, ((F.col("n_critical") + F.col("n_error")) == 0).alias("passed"))

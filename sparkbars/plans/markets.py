@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
-from sparkbars.operators import futures, macro, positioning
+from sparkbars.operators import futures, macro, options, positioning
 from sparkbars.operators.joins import asof_join
-from sparkbars.plans.common import smallest_value
+from sparkbars.plans.common import smallest_value, stored_bars
+from sparkbars.plans.equities import VENDOR
 from sparkbars.plans.futures import _adjusted, _panel
 from sparkbars.sources.tables import Tables
 
@@ -132,3 +133,19 @@ def chain_quotes(spark: SparkSession, table_dir: str, underlying: str | None = N
         F.coalesce("ts_recv", "ts_event").alias("timestamp"), "instrument_id", "raw_symbol", "bid_px_00", "ask_px_00",
         (F.col("ask_px_00") - F.col("bid_px_00")).alias("spread"), "bid_sz_00", "ask_sz_00",
     )
+
+
+def option_day_chain(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Last quote of each option contract and day with its underlying's close, moneyness and days to expiry.
+
+    An underlying is priced by its own bars, the vendor's before other providers', or else by its front-month future.
+    """
+    t = Tables(spark, table_dir)
+    bars = stored_bars(t).where("close IS NOT NULL").select("symbol", "provider", F.to_date("timestamp").alias("date"), "close")
+    spot = latest_per_key(bars.withColumn("other", F.col("provider") != VENDOR), ["symbol", "date"], ["other", "provider"], last=False)
+    front = futures.front_month(futures.contract_panel(t.contract_bars, t.instrument_defs, t.exchange_stats))
+    closes = spot.select(F.col("symbol").alias("underlying"), "date", "close").join(
+        front.select(F.col("product").alias("underlying"), "date", F.col("close").alias("future_close")), ["underlying", "date"], "full"
+    )
+    contracts = futures.latest_definitions(t.instrument_defs).where("instrument_class IN ('C', 'P')")
+    return options.day_chain(t.option_quotes, contracts, closes.select("underlying", "date", F.coalesce("close", "future_close").alias("underlying_close")))

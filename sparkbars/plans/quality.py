@@ -94,14 +94,30 @@ check_trading_times = _bar_check("check_trading_times")
 
 def validation_report(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
     """Every bar check under each series' asset-class preset; issues and summary are written as tables."""
-    bars = Tables(spark, table_dir).price_bars
-    issues = validation.validation_issues(bars, SERIES).select(*SERIES, "preset", *ISSUE_OUT[2:])
     base = out_path or scratch_path(spark, "validation")
-    issues.write.mode("overwrite").parquet(f"{base}/issues")
-    stored = spark.read.parquet(f"{base}/issues")
-    summary = validation.validation_summary(bars, stored, SERIES)
-    summary.write.mode("overwrite").parquet(f"{base}/summary")
-    return spark.read.parquet(f"{base}/summary")
+    totals = _written(validation.validation_totals(Tables(spark, table_dir).price_bars, SERIES), scratch_path(spark, "check-totals"))
+    validation.issue_rows(totals, [*SERIES, "preset"]).write.mode("overwrite").parquet(f"{base}/issues")
+    return _written(validation.validation_summary(totals, SERIES), f"{base}/summary")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def provider_quality(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
+    """Share of the series that each provider delivered in a month and that pass validation.
+
+    What a provider landed of a symbol in one month is a batch and is validated by itself, except for its order of arrival. The result of
+    every batch is written to ``out_path``/batches.
+    """
+    bars = Tables(spark, table_dir).price_bars.withColumn("month", F.trunc(F.to_date("ingested_at"), "month"))
+    batch = [*SERIES, "month"]
+    totals = validation.validation_totals(bars, batch, skip=["check_order"])
+    results = _written(validation.validation_summary(totals, batch), f"{out_path or scratch_path(spark, 'provider-quality')}/batches")
+    counts = results.groupBy("provider", "month").agg(F.count("*").alias("total_validations"), F.count_if("passed").alias("valid"))
+    share = (100 * F.col("valid") / F.col("total_validations")).cast("double")
+    return counts.select("provider", "month", "total_validations", "valid", (F.col("total_validations") - F.col("valid")).alias("invalid"), share.alias("quality_score"))
 
 
 def check_equity(spark: SparkSession, table_dir: str) -> DataFrame:
