@@ -98,8 +98,8 @@ def test_order_flow_signed_sizes_and_spread(spark):
 
 
 def test_prints_are_shuffled_once(spark):
-    """Duplicates and bars are found in one exchange, also per venue, and equal those of cleaned prints."""
-    for keys in (("symbol",), ("symbol", "publisher_id")):
+    """Duplicates and bars are found in one exchange, also with more keys, and equal those of cleaned prints."""
+    for keys in (("symbol",), ("symbol", "side")):
         bars = ticks_to_bars(bucketed_prints(prints_df(spark), "1h", keys), "1h", keys)
         plan = bars._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1
