@@ -28,7 +28,10 @@ def _keyed(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def _directory(keyed: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
-    """The leaf of every slot, and the directory's depth."""
+    """(slot, leaves) for every prefix of the average depth, and that depth.
+
+    A slot lists the leaves that its bucket was split into, so one crowded bucket makes its own list longer and not the directory deeper.
+    """
     total = keyed.agg(F.sum("n_bytes")).first()[0] or 0
     depth = min(KEY_BITS, max(0, math.ceil(math.log2(max(1.0, total / max_bytes)))))
     start, leaves, crowded = depth, None, keyed
@@ -46,25 +49,20 @@ def _directory(keyed: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
         crowded = crowded.join(over, _prefix(depth) == F.col("prefix"), "left_semi")
         depth += 1
 
-    # every slot of the directory's full depth points to one leaf
-    slots = leaves.select(
-        "depth",
-        "prefix",
-        "repeats",
-        F.explode(F.expr(f"sequence(shiftleft(prefix, {depth} - depth), shiftleft(prefix + 1, {depth} - depth) - 1)")).alias("slot"),
-    )
-    return staged(slots, "shard-directory"), depth
+    slots = leaves.groupBy(F.expr(f"shiftright(prefix, depth - {start})").alias("slot")).agg(F.collect_list(F.struct("depth", "prefix", "repeats")).alias("leaves"))
+    return staged(slots, "shard-directory"), start
 
 
 def _named(keyed: DataFrame, directory: DataFrame, depth: int, max_bytes: int, *columns: str) -> DataFrame:
     """The given columns and ``shard`` of every row."""
-    name = F.when(F.col("depth") == 0, "all").otherwise(F.expr(f"right(lpad(bin(prefix), {KEY_BITS}, '0'), depth)"))
-    placed = keyed.withColumn("slot", _prefix(depth)).join(directory, "slot").withColumn("shard", name)
+    name = F.when(F.col("leaf.depth") == 0, "all").otherwise(F.expr(f"right(lpad(bin(leaf.prefix), {KEY_BITS}, '0'), leaf.depth)"))
+    own_leaf = F.expr(f"filter(leaves, l -> shiftright(key, {KEY_BITS} - l.depth) = l.prefix)[0]")
+    placed = keyed.withColumn("slot", _prefix(depth)).join(directory, "slot").withColumn("leaf", own_leaf).withColumn("shard", name)
     order = Window.partitionBy("shard").orderBy("doc_id", "text_key").rowsBetween(Window.unboundedPreceding, 0)
     per_shard = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.greatest("n_bytes", F.lit(1))))
-    cut = placed.where("repeats").withColumn("number", F.floor((F.count("*").over(order) - 1) / per_shard))
+    cut = placed.where("leaf.repeats").withColumn("number", F.floor((F.count("*").over(order) - 1) / per_shard))
     return (
-        placed.where("NOT repeats")
+        placed.where("NOT leaf.repeats")
         .select(*columns, "shard")
         .unionByName(cut.select(*columns, F.concat_ws("-", "shard", F.col("number").cast("string")).alias("shard")))
     )
@@ -88,7 +86,7 @@ def shard_documents(docs: DataFrame, *, max_bytes: int = 64 << 20) -> DataFrame:
 
 
 def with_shards(docs: DataFrame, *, max_bytes: int = 64 << 20) -> DataFrame:
-    """Every row of ``docs`` with all its columns and its ``shard``, as ``shard_documents`` names it.
+    """Every row of ``docs`` with all its columns and its ``shard``, as ``shard_documents`` names it. An earlier ``shard`` column is replaced.
 
     Rows find their shard in the directory, which is small, so texts stay where they are.
     """
