@@ -94,7 +94,6 @@ def fit_lexicon(
     labels: DataFrame,
     *,
     max_rows: int = 20_000,
-    max_terms: int = 2_000,
     least_share: float = 0.005,
     least_weight: float = 3.0,
     exceptions: Sequence[str] = EXCEPTIONS,
@@ -131,6 +130,8 @@ def fit_lexicon(
     ).persist()
     totals = counts.where("stem = ''").first()
     if not totals or not totals["toxic"] or not totals["clean"]:
+        sample.unpersist()
+        counts.unpersist()
         return Lexicon({})
     weight = F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (totals["clean"] + 1))
     terms = (
@@ -138,8 +139,7 @@ def fit_lexicon(
         .select("stem", "toxic", weight.alias("weight"))
         .where(F.col("weight") >= least_weight)
         .where("stem <> ''")
-        .orderBy(F.desc(F.col("toxic") * F.col("weight")), "stem")
-        .limit(max_terms)
+        .orderBy("stem")
         .collect()
     )
     lexicon = Lexicon({r["stem"]: r["weight"] for r in terms})
