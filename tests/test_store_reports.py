@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import with_rank
 from sparkbars.operators import feeds, maintenance, migrations, profiling
-from sparkbars.plans import store
+from sparkbars.plans import quality, store
 
 T = dt.datetime
 
@@ -91,6 +91,18 @@ def test_stored_profile_forgets_replaced_bars(spark, tmp_path, data_root):
     assert len(files) == len(later) == 2 and len(files & later) == 1
 
 
+def test_a_bad_bar_lowers_only_the_month_it_arrived_in(spark, tmp_path, data_root):
+    schema = spark.read.parquet(os.path.join(data_root, "sf0.001", "price_bars.parquet")).schema
+    rows = []
+    for k, (symbol, landed, high) in enumerate([("A", T(2024, 1, 9), 2.0), ("B", T(2024, 1, 31, 23), 0.5), ("A", T(2024, 2, 1), 2.0), ("B", T(2024, 2, 2), 2.0)]):
+        given = {"seq": k, "provider": "p", "asset_class": "equity", "symbol": symbol, "timestamp": T(2024, 1, 2 + k % 3), "ingested_at": landed}
+        given |= {"open": 1.0, "high": high, "low": 0.5, "close": 1.0, "volume": 5.0}
+        rows.append(tuple(given.get(c) for c in schema.names))
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "price_bars.parquet"))
+    got = quality.provider_quality(spark, str(tmp_path)).orderBy("month").collect()
+    assert [tuple(r) for r in got] == [("p", dt.date(2024, 1, 1), 2, 1, 1, 50.0), ("p", dt.date(2024, 2, 1), 2, 2, 0, 100.0)]
+
+
 def test_migrations_go_up_and_back(spark, tmp_path):
     table = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "N int, s string")
     add = migrations.Migration("2", lambda df: df.withColumn("new", F.lit(0)), lambda df: df.drop("new"))
