@@ -26,19 +26,15 @@ def macro_series(obs: DataFrame, vintage_date=None) -> DataFrame:
     )
 
 
-def complete_grid(df: DataFrame, time: str, key: str, value: str, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per (time, key) for every time present and every key, null where missing.
+def complete_grid(df: DataFrame, time: str, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per time and key for every time and every key that ``df`` has, with a null ``value`` where it has none.
 
-    Built as a pivot on ``key`` (one shuffle by time) and an in-row unpivot, so no
-    cross product of tables is formed; the key list is small metadata.
+    ``df`` has one row per time and key. Each key is laid out over the times, which are one value of the plan: days or months, so
+    their number is that of the calendar however many keys there are.
     """
-    if keys is None:
-        keys = sorted(r[0] for r in df.select(key).distinct().collect())
-    if not keys:
-        return df.select(time, key, value).where(F.lit(False))
-    wide = df.groupBy(time).pivot(key, list(keys)).agg(F.first(value))
-    structs = [F.struct(F.lit(k).alias(key), F.col(f"`{k}`").alias(value)) for k in keys]
-    return wide.select(time, F.inline(F.array(*structs)))
+    times = df.agg(F.sort_array(F.collect_set(time)).alias("times")).scalar()
+    cells = df.select(*keys).distinct().withColumn(time, F.explode(times))
+    return cells.join(df.select(time, *keys, value), [*keys, time], "left").select(time, *keys, value)
 
 
 def align_series(series: DataFrame, forward_fill: bool = True, series_ids: Sequence[str] | None = None) -> DataFrame:
@@ -46,7 +42,7 @@ def align_series(series: DataFrame, forward_fill: bool = True, series_ids: Seque
     vals = series.select("timestamp", "series_id", F.col("close").alias("value"))
     if series_ids is not None:
         vals = vals.where(F.col("series_id").isin(list(series_ids)))
-    grid = complete_grid(vals, "timestamp", "series_id", "value", series_ids)
+    grid = complete_grid(vals, "timestamp", ["series_id"], "value")
     if not forward_fill:
         return grid.withColumn("is_filled", F.lit(False))
     w = Window.partitionBy("series_id").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)

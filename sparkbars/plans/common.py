@@ -30,3 +30,9 @@ def smallest_value(df: DataFrame, column: str):
     """Smallest non-null value of a column (a one-value lookup used to pick default parameters)."""
     row = df.where(F.col(column).isNotNull()).agg(F.min(column).alias("v")).first()
     return None if row is None else row["v"]
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back, so that what follows starts from the files."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import latest_per_key
-from sparkbars.operators import adjustments, cleaning, instruments, reshape, returns
+from sparkbars.operators import adjustments, cleaning, instruments, peers, reshape, returns
 from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars
 from sparkbars.sources.tables import Tables
 
@@ -123,40 +123,14 @@ def _one_provider_closes(t: Tables) -> DataFrame:
 
 
 def close_correlations(spark: SparkSession, table_dir: str, universe: list[str] | None = None) -> DataFrame:
-    """Pearson correlation of daily closes for every pair of a bounded symbol universe.
-
-    The universe is pivoted to one column per symbol (one shuffle on time);
-    each pair is then one ``corr`` aggregate in a single pass, so no pair rows
-    are ever materialised.
-    """
+    """Pearson correlation of daily closes for every pair of a symbol universe, by default all forex pairs and indexes."""
     t = Tables(spark, table_dir)
-    closes = _one_provider_closes(t)
     if universe is None:
-        members = t.price_bars.where(F.lower(F.col("asset_class")).isin("forex", "index")).select("symbol").distinct()
-        universe = sorted(r[0] for r in members.collect())
-    closes = closes.where(F.col("symbol").isin(universe))
-    universe = sorted(set(universe))
-    wide = closes.groupBy("timestamp").pivot("symbol", universe).agg(F.first("close"))
-    pairs = [(a, b) for i, a in enumerate(universe) for b in universe[i + 1:]]
-    if not pairs:
-        return spark.createDataFrame([], "symbol_a string, symbol_b string, n_common bigint, correlation double")
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(f"`{a}`"), F.col(f"`{b}`")
-        aggs += [F.count_if(x.isNotNull() & y.isNotNull()).alias(f"n{i}"), F.corr(x, y).alias(f"c{i}")]
-    agg = wide.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("symbol_a"), F.lit(b).alias("symbol_b"),
-                F.col(f"n{i}").cast("bigint").alias("n_common"), F.col(f"c{i}").alias("correlation"),
-            )
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    out = agg.select(F.inline(rows))
-    valid = (F.col("n_common") >= 2) & ~F.isnan("correlation")
-    return out.withColumn("correlation", F.when(valid, F.col("correlation")))
+        members = t.price_bars.where(F.lower("asset_class").isin("forex", "index")).select("symbol").distinct()
+    else:
+        members = spark.createDataFrame([(s,) for s in set(universe)], "symbol string")
+    closes = members.join(_one_provider_closes(t).select("symbol", "timestamp", "close"), "symbol", "left")
+    return peers.correlations(closes, "close")
 
 
 def one_return_each(rets: DataFrame) -> DataFrame:

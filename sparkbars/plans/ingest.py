@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sparkbars.functions.columns import latest_per_key
 from sparkbars.operators import derivatives, feeds
 from sparkbars.operators.cleaning import ohlc_bad
+from sparkbars.operators.macro import complete_grid
+from sparkbars.plans.common import written
 from sparkbars.session import scratch_path
 from sparkbars.sources import payloads as P
 from sparkbars.sources import storage
@@ -86,21 +88,15 @@ def clean_factor_table(spark: SparkSession, table_dir: str, region: str | None =
 
 def combine_factors(spark: SparkSession, table_dir: str, datasets=None, frequency: str = "monthly") -> DataFrame:
     """Factor datasets of one frequency, monthly or daily, aligned on one timeline in long form."""
-    from sparkbars.operators.macro import complete_grid
-
     p = _payloads(spark, table_dir)
     text = P.factor_text(p).where(F.col("frequency") == frequency).select("landing_id", "dataset", "timestamp", "factor", "value")
     table = P.factor_table(p).select("landing_id", "dataset", "timestamp", F.col("region").alias("factor"), "value")
     rows = text.unionByName(table) if frequency == "monthly" else text
     if datasets is not None:
         rows = rows.where(F.col("dataset").isin(list(datasets)))
-    rows = latest_per_key(rows, ["dataset", "timestamp", "factor"], ["landing_id"])
-    keyed = rows.withColumn("_key", F.to_json(F.array("dataset", "factor")))
-    grid = complete_grid(keyed, "timestamp", "_key", "value")
-    parts = F.from_json("_key", "array<string>")
-    grid = grid.select("timestamp", parts[0].alias("dataset"), parts[1].alias("factor"), "value")
-    # Keep only timestamps present in the dataset's own timeline union with all datasets: every timestamp counts.
-    return grid
+    # the grid reads these rows three times, the payloads are parsed once
+    rows = written(latest_per_key(rows, ["dataset", "timestamp", "factor"], ["landing_id"]), scratch_path(spark, "factors"))
+    return complete_grid(rows, "timestamp", ["dataset", "factor"], "value")
 
 
 def ingest_vendor_bars(spark: SparkSession, table_dir: str, path: str | None = None) -> DataFrame:

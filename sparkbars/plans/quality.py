@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.operators import anomalies, asset_rules, instruments, profiling, tuning, validation
-from sparkbars.plans.common import SERIES, smallest_value, stored_bars
+from sparkbars.plans.common import SERIES, smallest_value, stored_bars, written
 from sparkbars.session import scratch_path
 from sparkbars.sources.tables import Tables
 
@@ -95,14 +95,9 @@ check_trading_times = _bar_check("check_trading_times")
 def validation_report(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
     """Every bar check under each series' asset-class preset; issues and summary are written as tables."""
     base = out_path or scratch_path(spark, "validation")
-    totals = _written(validation.validation_totals(Tables(spark, table_dir).price_bars, SERIES), scratch_path(spark, "check-totals"))
+    totals = written(validation.validation_totals(Tables(spark, table_dir).price_bars, SERIES), scratch_path(spark, "check-totals"))
     validation.issue_rows(totals, [*SERIES, "preset"]).write.mode("overwrite").parquet(f"{base}/issues")
-    return _written(validation.validation_summary(totals, SERIES), f"{base}/summary")
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(validation.validation_summary(totals, SERIES), f"{base}/summary")
 
 
 def provider_quality(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
@@ -114,7 +109,7 @@ def provider_quality(spark: SparkSession, table_dir: str, out_path: str | None =
     bars = Tables(spark, table_dir).price_bars.withColumn("month", F.trunc(F.to_date("ingested_at"), "month"))
     batch = [*SERIES, "month"]
     totals = validation.validation_totals(bars, batch, skip=["check_order"])
-    results = _written(validation.validation_summary(totals, batch), f"{out_path or scratch_path(spark, 'provider-quality')}/batches")
+    results = written(validation.validation_summary(totals, batch), f"{out_path or scratch_path(spark, 'provider-quality')}/batches")
     counts = results.groupBy("provider", "month").agg(F.count("*").alias("total_validations"), F.count_if("passed").alias("valid"))
     share = (100 * F.col("valid") / F.col("total_validations")).cast("double")
     return counts.select("provider", "month", "total_validations", "valid", (F.col("total_validations") - F.col("valid")).alias("invalid"), share.alias("quality_score"))
