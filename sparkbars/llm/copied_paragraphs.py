@@ -4,6 +4,9 @@ Copied passages often stand inside other text without a line break around them.
 sketched by its smallest hash. Texts that share ``WINDOW + RUN - 1`` words in a row share a whole window and with it a
 minimum, wherever the words stand. Texts meet if they also share ``SHARED`` words that begin or end with that run, which those words
 always hold; so common phrases bring few texts together. From there the passage is followed word by word in both directions, over changed words too.
+
+Of the texts that meet, each is compared with the first. Where two later ones go on alike and the first doesn't, the words around the
+place at which they leave it bring them together.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.llm.staging import staged
-from sparkbars.llm.words import NOT_SPACE, Words, mix, shingle_hashes, split_words
+from sparkbars.llm.words import NOT_SPACE, Words, mix, sequence_hashes, shingle_hashes, split_words
 
 #: Words of a run, and runs of a window. Any 22 words in a row that two texts share are found, as a passage of 45 words with one
 #: changed word has them.
@@ -153,43 +156,89 @@ def _copied(own: np.ndarray, other: np.ndarray, begin: int, shift: int, first: i
     return found
 
 
+def _partings(own: np.ndarray, other: np.ndarray, begin: int, shift: int, first: int, last: int, size: int) -> np.ndarray:
+    """First words of the ``size`` words in a row that share ``SHARED`` words with ``other`` but aren't all in it."""
+    low, high = max(0, first + SHARED - size), min(len(own), last + size - SHARED)
+    if high - low < size:
+        return np.zeros(0, dtype=np.int64)
+    equal = np.zeros(high - low, dtype=bool)
+    a, b = max(low, shift + begin), min(high, shift + begin + len(other))
+    equal[a - low : b - low] = own[a:b] == other[a - shift - begin : b - shift - begin]
+    same = np.concatenate([[0], np.cumsum(equal)])
+    shared = np.concatenate([[0], np.cumsum(same[SHARED:] - same[:-SHARED] == SHARED)])
+    meets = shared[size - SHARED + 1 :] > shared[: -(size - SHARED + 1)]
+    return np.flatnonzero(meets & (same[size:] - same[:-size] < size)) + low
+
+
+def _joined(spans: list[tuple[int, int, int]]) -> list[dict[str, int]]:
+    """Spans of ``start``, ``stop`` and the beginning of the next word, joined where they overlap or touch."""
+    joined: list[dict[str, int]] = []
+    for start, stop, after in sorted(spans):
+        if joined and start <= joined[-1]["after"]:
+            if stop > joined[-1]["stop"]:
+                joined[-1] |= {"stop": stop, "after": after}
+        else:
+            joined.append({"start": start, "stop": stop, "after": after})
+    return joined
+
+
+_SPAN = [("start", pa.int32()), ("stop", pa.int32()), ("after", pa.int32())]
+
+
 def _marker(shingle: int, percent: int, least_words: int):
-    """The stretches to remove from each text, joined where they overlap or touch, in bytes."""
+    """The stretches to remove from each text, in bytes, and the hashed words around the places where it leaves a kept text."""
+    size = max(least_words, RUN + WINDOW - 1)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
             for words in split_words(batch.column("text"), NOT_SPACE):
-                size = len(words.bounds) - 1
-                own = batch.slice(words.first_row, size)
-                short, spans = words.hashes.astype("<u4"), []
-                for row in range(size):
+                rows = len(words.bounds) - 1
+                own = batch.slice(words.first_row, rows)
+                short, spans, partings = words.hashes.astype("<u4"), [], []
+                for row in range(rows):
                     a, b = words.bounds[row], words.bounds[row + 1]
-                    found = []
+                    found, places = [], []
                     for m in own.column("matches")[row].as_py() or []:
                         other = np.frombuffer(m.pop("words"), dtype="<u4")
                         found += _copied(short[a:b], other, **m, shingle=shingle, percent=percent, least_words=least_words)
-                    joined: list[list[int]] = []
-                    for start, stop in sorted(found):
-                        if joined and start <= joined[-1][1]:
-                            joined[-1][1] = max(joined[-1][1], stop)
-                        else:
-                            joined.append([start, stop])
-                    base = words.offsets[row]
-                    spans.append([{"start": int(words.starts[a + s] - base), "stop": int(words.ends[a + e - 1] - base)} for s, e in joined])
+                        m.pop("same")
+                        places.append(_partings(short[a:b], other, **m, size=size))
+                    starts, ends = ((x[a:b] - words.offsets[row]).tolist() for x in (words.starts, words.ends)) if places else ([], [])
+                    starts.append(ends[-1] if ends else 0)
+                    spans.append(_joined([(starts[s], ends[e - 1], starts[e]) for s, e in found]))
+                    at = np.unique(np.concatenate(places)) if places else np.zeros(0, dtype=np.int64)
+                    buckets = sequence_hashes(words.hashes[a:b], at, size).view(np.int64).tolist()
+                    partings.append(
+                        [{"start": starts[k], "stop": ends[k + size - 1], "after": starts[k + size], "bucket": h} for k, h in zip(at.tolist(), buckets)]
+                    )
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), own.column("n_bytes"), pa.array(spans, kind)], names=["doc_id", "n_bytes", "spans"]
+                    [
+                        own.column("doc"),
+                        own.column("n_bytes"),
+                        pa.array(spans, pa.list_(pa.struct(_SPAN))),
+                        pa.array(partings, pa.list_(pa.struct([*_SPAN, ("bucket", pa.int64())]))),
+                    ],
+                    names=["doc", "n_bytes", "spans", "partings"],
                 )
 
     return mark
 
 
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        both = zip(batch.column("spans").to_pylist(), batch.column("more").to_pylist())
+        spans = [_joined([tuple(s.values()) for s in a + (b or [])]) if b else a for a, b in both]
+        kind = pa.list_(pa.struct(_SPAN[:2]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(spans, kind)], names=["doc_id", "n_bytes", "spans"])
+
+
 def copied_paragraphs(docs: DataFrame, *, shingle: int = 5, percent: int = 80, least_words: int = 24) -> DataFrame:
     """Find paragraphs to remove so that one of each group of alike paragraphs stays.
 
     ``docs`` needs ``doc_id`` and ``text``. Texts that share a minimum and the words next to it meet in a bucket, and each is compared with the
     bucket's first one, by id and place, which stays. A stretch of ``least_words`` words or more goes if its runs of ``shingle`` words and
     those of the kept text satisfy ``100 * |A and B| >= percent * |A or B|``; shorter ones are common phrases and stay.
+    Every sequence of ``least_words`` words (of 22, if fewer are asked for) that also stands earlier goes as well, whichever text holds it.
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` and ``spans``, the stretches to remove as ``start`` and exclusive ``stop`` in
     UTF-8 bytes, in order. Null and empty texts have none. Rows that repeat an id and text are one document and have the same spans.
@@ -216,13 +265,31 @@ def copied_paragraphs(docs: DataFrame, *, shingle: int = 5, percent: int = 80, l
     around = F.expr(f"substring(words, 4 * begin + 1, 4 * (last - shift + {MARGIN} - begin))").alias("words")
     match = F.struct("begin", "shift", "first", "last", (F.col("doc") == F.col("other")).alias("same"), around)
     matches = pairs.join(kept_words, "other").select("doc", match.alias("match")).groupBy("doc").agg(F.collect_list("match").alias("matches"))
-    return (
+    span = "start: int, stop: int, after: int"
+    marked = staged(
         keyed.join(matches, "doc", "left")
         .select(
-            "doc.doc_id",
+            "doc",
             F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
             F.when(F.col("matches").isNotNull(), F.col("text")).alias("text"),
             "matches",
         )
-        .mapInArrow(_marker(shingle, percent, least_words), f"doc_id {id_type}, n_bytes long, spans array<struct<start: int, stop: int>>")
+        .mapInArrow(
+            _marker(shingle, percent, least_words),
+            f"doc struct<doc_id: {id_type}, text_key: bigint>, n_bytes long, spans array<struct<{span}>>, partings array<struct<{span}, bucket: bigint>>",
+        ),
+        "marked-texts",
+    )
+    partings = marked.select("doc", F.inline("partings"))
+    earliest = partings.groupBy("bucket").agg(F.min(F.struct("doc", "start")).alias("kept"), F.count("*").alias("size")).where("size > 1")
+    more = (
+        partings.join(earliest, "bucket")
+        .where(F.struct("doc", "start") != F.col("kept"))
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct("start", "stop", "after")).alias("more"))
+    )
+    return (
+        marked.join(more, "doc", "left")
+        .select("doc.doc_id", "n_bytes", "spans", "more")
+        .mapInArrow(_join_spans, f"doc_id {id_type}, n_bytes long, spans array<struct<start: int, stop: int>>")
     )

@@ -136,6 +136,14 @@ def shingle_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), bounds
 
 
+def sequence_hashes(words: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the ``n`` words from each of the places ``first`` on; ``words`` are the hashes of one text's words."""
+    out = np.zeros(len(first), dtype=np.uint64)
+    for k in range(n):
+        out = mix(out * np.uint64(3) + words[first + k])
+    return out
+
+
 def shingle_sets(column: pa.Array, in_word: np.ndarray, n: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each row."""
     out: list[np.ndarray] = []
