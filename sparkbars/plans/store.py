@@ -339,7 +339,7 @@ def migration_rehearsal(spark: SparkSession, table_dir: str, path: str | None =
     return rehearse(bars, "0.0.0", REVERSIBLE_STEPS, path or scratch_path(spark, "rehearsal"))
 
 
-def _keep_current(spark: SparkSession, table_dir: str, base: str, files_per_trigger: int, profile_path: str | None = None) -> DataFrame:
+def _keep_current(spark: SparkSession, table_dir: str, base: str, files_per_trigger: int | None, profile_path: str | None = None) -> DataFrame:
     """Merge all landed records into the store below ``base`` and return it."""
     from sparkbars.streaming import bar_store
 
@@ -355,7 +355,7 @@ def _keep_current(spark: SparkSession, table_dir: str, base: str, files_per_trig
 
 
 def incremental_ingest(
-    spark: SparkSession, table_dir: str, path: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, table_dir: str, path: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep a month-partitioned bar store current from landed bar records read as a stream.
 
@@ -363,12 +363,14 @@ def incremental_ingest(
     micro-batch merged idempotently into the store with the largest ``seq``
     winning, and one update-log row written per batch id. Started again on the
     same ``path`` the stream resumes from its checkpoint and merges only
-    records landed since. Returns the final store.
+    records landed since. By default a micro-batch takes a fixed share of the
+    landed files, so a long backlog makes larger batches, not more of them.
+    Returns the final store.
     """
     return _keep_current(spark, table_dir, path or scratch_path(spark, "incremental"), files_per_trigger)
 
 
-def stored_profile(spark: SparkSession, table_dir: str, path: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+def stored_profile(spark: SparkSession, table_dir: str, path: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Column profile of the bar store, kept by month beside it and brought up to date with each landing.
 
     A landing rewrites the profiles of the months it touches, and the store's profile is merged from all of them.

@@ -2,13 +2,11 @@
 
 Each micro-batch is merged into the store with ``foreachBatch``:
 
-1. the batch is reduced to its last record (largest ``seq``) per key, with a
-   map-side combining aggregate, so replays inside a batch cost one shuffle;
-2. only the store partitions (months) that the batch touches are read back and
-   unioned with it, and the last record per key is kept again;
-3. the merged months are cut from their lineage with a reliable checkpoint
-   (the store is both read and overwritten) and written with dynamic partition
-   overwrite, replacing exactly those months;
+1. one pass over the keys of the batch gives the store partitions (months) that it touches and the figures for the log;
+2. only those months are read back and unioned with the batch, and the last record
+   (largest ``seq``) per key is kept;
+3. they are written with dynamic partition overwrite, which replaces exactly those
+   months, and only after all of their old files have been read;
 4. with a profile path, the columns of just those months are profiled again, so the
    profile kept beside the store follows every correction;
 5. one row describing the batch is written to the update log, in a partition
@@ -82,25 +80,27 @@ def merge_batch(
     spark = batch.sparkSession
     cols = list(columns or batch.columns)
     parts = storage.GRANULARITY_COLUMNS[granularity]
-    latest = storage.with_time_partitions(latest_per_key(batch.select(*cols), key, [order]), granularity)
-    latest = latest.checkpoint(eager=True)
-    touched = latest.select(*parts).distinct()
-    merged = latest
-    if _path_exists(spark, store_path):
-        current = storage.read_store(spark, store_path, latest.schema).join(touched, parts, "left_semi")
-        merged = latest_per_key(current.select(*cols, *parts).unionByName(latest), key, [order])
-    merged = merged.checkpoint(eager=True)
-    storage.write_partitioned(merged, store_path, parts, [*key])
-    if profile_path:
-        storage.write_partitioned(profiling.part_profiles(merged, parts), profile_path, parts)
-    stats = latest.agg(
-        F.count(F.lit(1)).alias("keys"),
+    records = storage.with_time_partitions(batch.select(*cols), granularity)
+    part_name = F.concat_ws("-", *parts)
+    keys = records.groupBy(*key, *parts).agg(F.count("*").alias("records"), F.max(order).alias("last"))
+    stats = keys.agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        F.count("*").alias("keys"),
+        F.collect_set(part_name).alias("touched"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
-        F.max(order).cast("long").alias("max_seq"),
+        F.max("last").cast("long").alias("max_seq"),
     ).first()
+
+    def touched() -> DataFrame:
+        return storage.read_store(spark, store_path, records.schema).where(part_name.isin(stats["touched"]))
+
+    known = touched().unionByName(records) if _path_exists(spark, store_path) else records
+    storage.write_partitioned(latest_per_key(known, key, [order]), store_path, parts, [*key])
+    if profile_path:
+        storage.write_partitioned(profiling.part_profiles(touched(), parts), profile_path, parts)
     row = (
-        int(batch_id), batch.count(), stats["keys"], touched.count(), stats["first_timestamp"],
+        int(batch_id), stats["records"], stats["keys"], len(stats["touched"]), stats["first_timestamp"],
         stats["last_timestamp"], stats["max_seq"], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), store_path,
     )
     log = spark.createDataFrame([row], LOG_SCHEMA)
@@ -132,13 +132,23 @@ def keep_store_current(
     return writer.start()
 
 
-def landed_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
+#: Micro-batches in which a backlog is read. Each may rewrite every month of the store, so their number must not grow with the backlog.
+BACKLOG_BATCHES = 4
+
+
+def landed_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1) -> DataFrame:
     """Landed Parquet records read as a stream, oldest file first.
 
+    Without ``files_per_trigger`` a micro-batch takes an equal share of the files that have landed, so that all of them
+    come in at most ``BACKLOG_BATCHES``.
+
     ``path`` is a landing folder, a glob, or one landed file. The file source
     needs a folder or a glob, so one file is named as the one-element glob
     ``folder/{name}``.
     """
+    if files_per_trigger is None:
+        landed = len(spark.read.schema(schema).parquet(path).inputFiles())
+        files_per_trigger = max(1, -(-landed // BACKLOG_BATCHES))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if not _is_directory(spark, path) and not any(ch in path for ch in "{}[]*?"):
         folder, name = path.rstrip("/").rsplit("/", 1)

@@ -66,3 +66,17 @@ def test_stream_merges_batches_and_resumes(spark):
     # A restart with nothing new leaves the store as it is.
     run(spark, os.path.join(landing, "*"), store, log, ckpt)
     assert stored(spark, store) == expected(FILES)
+
+
+def test_a_backlog_comes_in_few_batches(spark):
+    root = tempfile.mkdtemp(prefix="sparkbars-backlog-")
+    landing, store, log, ckpt = (os.path.join(root, n) for n in ("landing", "store", "log", "ckpt"))
+    # made-up landings: each corrects a bar of the one before it and adds a bar in a later month
+    files = [[("p", "A", D + dt.timedelta(days=35 * k), float(k), k), ("p", "A", D + dt.timedelta(days=35 * (k + 1)), -1.0, k)] for k in range(9)]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    q = keep_store_current(landed_stream(spark, landing, SCHEMA, files_per_trigger=None), store, log, ckpt)
+    assert q.awaitTermination(120) and q.exception() is None
+    assert stored(spark, store) == expected(files)
+    logged = spark.read.parquet(log).collect()
+    assert len(logged) == 3 and sum(r.records for r in logged) == 18
