@@ -104,3 +104,15 @@ def test_prints_are_shuffled_once(spark):
         plan = bars._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1
         assert sorted(bars.collect()) == sorted(ticks_to_bars(clean_prints(prints_df(spark)), "1h", keys).collect())
+
+
+def test_more_prints_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("sparkbars.operators.bars.PRINTS_PER_TASK", 10)
+    prints = spark.range(300).selectExpr(
+        "id AS trade_id", "timestamp '2024-01-02' + make_interval(0, 0, 0, 0, 0, id) AS ts_event", "string(id % 5) AS symbol", "id % 3 AS publisher_id", "1.0D AS price", "id AS size"
+    )
+    keys = ("symbol", "publisher_id")
+    dealt = bucketed_prints(prints, "1m", keys)
+    assert dealt.rdd.getNumPartitions() == 30
+    [volume] = consolidate_venues(ticks_to_bars(dealt, "1m", keys)).groupBy().sum("volume").first()
+    assert volume == sum(range(300))
