@@ -91,6 +91,15 @@ def test_stored_profile_forgets_replaced_bars(spark, tmp_path, data_root):
     assert len(files) == len(later) == 2 and len(files & later) == 1
 
 
+def test_a_backlog_is_profiled_in_few_batches(spark, tmp_path, data_root):
+    bars = spark.read.parquet(os.path.join(data_root, "sf0.001", "price_bars.parquet"))
+    landing, kept = str(tmp_path / "price_bars.parquet"), str(tmp_path / "kept")
+    bars.repartition(9, "seq").write.parquet(landing)
+    rows = {r["column"]: r.rows for r in store.stored_profile(spark, str(tmp_path), kept).collect()}
+    assert set(rows.values()) == {bars.select("provider", "symbol", "timestamp").distinct().count()}
+    assert spark.read.parquet(f"{kept}/update_log").count() <= 4
+
+
 def test_a_bad_bar_lowers_only_the_month_it_arrived_in(spark, tmp_path, data_root):
     schema = spark.read.parquet(os.path.join(data_root, "sf0.001", "price_bars.parquet")).schema
     rows = []
