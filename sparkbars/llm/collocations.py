@@ -21,8 +21,12 @@ _ENDS = ~byte_class(*[(ord(c), ord(c)) for c in PIECE_ENDS])
 _IN_WORD = byte_class((0x20, 0x20), (0x09, 0x0D)) & ~_ENDS
 #: Bits of the filter of locally frequent phrases; its size is fixed, whatever the corpus's size.
 FILTER_BITS = 28
+#: Places marked in the filter for each phrase. With one alone, the share of rare phrases that pass by chance would grow with the corpus.
+PLACES = 3
 #: Shards of the corpus. More of them lower the support at which each is mined, and so let more phrases pass that are rare overall.
 SHARDS = 5
+#: Tasks per core of the exact count. Each gives out one partial count per phrase, so their number must not grow with the corpus.
+TASKS_PER_CORE = 3
 #: UTF-8 bytes of text per block; what a task holds of a shard comes from about so much text.
 BLOCK_BYTES = 4 << 20
 #: Phrases gathered in a task before they are counted.
@@ -96,19 +100,57 @@ def _local_counts(shards: int, block_bits: int, support: int):
     return count
 
 
-def _frequent(least: int, block_bits: int, support: int):
-    """Filter cells of the phrases that one shard holds at least ``least`` times."""
+def _summed(table: pa.Table, count_type: np.dtype, unseen: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The different phrases of a block and their summed counts, each count taken ``unseen`` lower."""
+    keys = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("phrases").to_pylist()])
+    counts = np.concatenate([np.frombuffer(x, count_type) for x in table.column("counts").to_pylist()])
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
+    return keys[at], np.add.reduceat(counts[order].astype(np.int64) - unseen, at) if len(at) else np.zeros(0, dtype=np.int64)
+
+
+def _frequent(least: int, support: int):
+    """The phrases that one shard holds at least ``least`` times, with their counts."""
+    count_type = np.min_scalar_type(support)
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts = _summed(table, count_type)
+        often = counts >= least
+        found, seen = keys[often], np.minimum(counts[often], support).astype(count_type)
+        return pa.table(
+            {
+                "block": pa.array([table.column("block")[0].as_py()], pa.int32()),
+                "phrases": pa.array([found.tobytes()], pa.binary()),
+                "counts": pa.array([seen.tobytes()], pa.binary()),
+            }
+        )
+
+    return merge
+
+
+def _place(keys: np.ndarray, k: int, key_bits: int) -> np.ndarray:
+    """The ``k``-th of the places in the filter that are marked for a phrase; it passes if all of them are."""
+    if k == 0:
+        return keys >> np.uint64(key_bits - FILTER_BITS)
+    spread = mix(keys)
+    return spread >> np.uint64(64 - FILTER_BITS) if k == 1 else spread & np.uint64((1 << FILTER_BITS) - 1)
+
+
+def _marks(shards: int, least: int, block_bits: int, support: int):
+    """Filter cells of the phrases that can reach ``support`` in all shards together.
+
+    A shard that doesn't report a phrase holds it ``least - 1`` times at most.
+    """
     count_type = np.min_scalar_type(support)
 
     def merge(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("phrases").to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, count_type) for x in table.column("counts").to_pylist()])
-        order = np.argsort(keys)
-        keys = keys[order]
-        at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        found = keys[at][np.add.reduceat(counts[order], at, dtype=np.int64) >= least].astype(np.uint64)
+        keys, above = _summed(table, count_type, least - 1)
+        found = keys[above + shards * (least - 1) >= support].astype(np.uint64)
         block = np.uint64(table.column("block")[0].as_py())
-        slots = ((block << np.uint64(32)) | found) >> np.uint64(32 + block_bits - FILTER_BITS)
+        found |= block << np.uint64(32)
+        slots = np.concatenate([_place(found, k, 32 + block_bits) for k in range(PLACES)])
+        slots.sort()
         cells, at = np.unique(slots >> np.uint64(6), return_index=True)
         bits = np.uint64(1) << (slots & np.uint64(63))
         merged = np.bitwise_or.reduceat(bits, at) if len(at) else bits
@@ -117,7 +159,19 @@ def _frequent(least: int, block_bits: int, support: int):
     return merge
 
 
-def _exact_counts(filters: Broadcast):
+def _passing(values: np.ndarray, bits: np.ndarray, block_bits: int) -> np.ndarray:
+    """Positions of the phrase hashes that pass the filter."""
+    left = np.arange(len(values))
+    keys = values >> np.uint64(32 - block_bits)
+    # most hashes fail at the first place, so the others are worked out for few
+    for k in range(PLACES):
+        slot = _place(keys, k, 32 + block_bits)
+        hit = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        left, keys = left[hit], keys[hit]
+    return left
+
+
+def _exact_counts(filters: Broadcast, block_bits: int):
     """Counts of all phrases that pass the filter, and of all words under a null phrase, per language."""
 
     def name(words: Words, first: np.ndarray, sizes: np.ndarray, langs: list[str]) -> Callable[[int], str]:
@@ -141,9 +195,8 @@ def _exact_counts(filters: Broadcast):
                         sizes[lang] = sizes.get(lang, 0) + n
                     found = []
                     for first, value, n in _phrases(words, seeds[rows], 5):
-                        slot = value >> np.uint64(64 - FILTER_BITS)
-                        hit = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                        found.append((first[hit], value[hit], np.full(int(hit.sum()), n)))
+                        hit = _passing(value, bits, block_bits)
+                        found.append((first[hit], value[hit], np.full(len(hit), n)))
                     if found:
                         first, value, n = (np.concatenate(x) for x in zip(*found))
                         yield value, name(words, first, n, langs)
@@ -164,7 +217,8 @@ def frequent_phrases(docs: DataFrame, *, support: int = 100) -> DataFrame:
     The documents are dealt to ``SHARDS`` shards. A phrase with that many occurrences has at least its
     share of them, ``support`` divided by the number of shards, in one of the shards, however uneven these are. Each shard is mined completely at that
     lower support, spread over ranges of hashes so that a task's memory doesn't grow with the corpus. The
-    locally frequent phrases of all shards mark a filter of fixed size, and a second scan counts whatever passes it.
+    locally frequent phrases that can reach ``support`` in all shards together mark a filter of fixed size, and a second scan
+    counts whatever passes it.
     """
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + volume // BLOCK_BYTES
@@ -172,9 +226,12 @@ def frequent_phrases(docs: DataFrame, *, support: int = 100) -> DataFrame:
     block_bits = min(24, (-(-blocks // shards) - 1).bit_length())
     keyed = docs.select("text", "lang", F.xxhash64("lang").alias("lang_key"), F.spark_partition_id().alias("part"))
     local = keyed.mapInArrow(_local_counts(shards, block_bits, support), "shard int, block int, phrases binary, counts binary")
-    marks = local.groupBy("shard", "block").applyInArrow(_frequent(-(-support // shards), block_bits, support), "cell long, bits long")
+    least = -(-support // shards)
+    frequent = local.groupBy("shard", "block").applyInArrow(_frequent(least, support), "block int, phrases binary, counts binary")
+    marks = frequent.groupBy("block").applyInArrow(_marks(shards, least, block_bits, support), "cell long, bits long")
     filters = shared_filter(marks, 1 << (FILTER_BITS - 6))
-    counted = keyed.mapInArrow(_exact_counts(filters), "lang string, phrase string, n long")
+    tasks = TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    counted = keyed.coalesce(tasks).mapInArrow(_exact_counts(filters, block_bits), "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support))
 
 

@@ -8,9 +8,11 @@ from collections import Counter
 
 import pytest
 
+from sparkbars.llm import collocations as mining
 from sparkbars.llm import queries
 from sparkbars.llm.collocations import collocations
 from sparkbars.llm.conversations import INSTRUCTIONS, format_conversations, read_conversations
+from sparkbars.llm.filters import shared_filter
 from sparkbars.llm.spellings import near_words, spelling_variants
 from sparkbars.llm.templates import Template, TemplateError, Text
 
@@ -47,6 +49,32 @@ def test_collocations_match_plain_counts(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_only_phrases_that_can_reach_the_support_are_counted_exactly(spark, monkeypatch):
+    """Five shards: most phrases reach a fifth of the support in one of them, but never the support in all."""
+    rows = [("new york", "en")] * 150
+    rows += [(f"rare{k} word{k}", "en") for k in range(300) for _ in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    marked = []
+
+    def watched(marks, cells):
+        marked.append(marks.selectExpr("sum(bit_count(bits))").first()[0])
+        return shared_filter(marks, cells)
+
+    monkeypatch.setattr(mining, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(mining, "shared_filter", watched)
+    got = mining.frequent_phrases(docs, support=100).where("phrase IS NOT NULL")
+    assert sorted(map(tuple, got.collect())) == [("en", "new", 150), ("en", "new york", 150), ("en", "york", 150)]
+    assert marked[0] <= 9
+
+
+def test_collocations_of_many_shards_match_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(mining, "BLOCK_BYTES", 500)
+    draw = random.Random(8)
+    rows = [(" ".join(f"w{int(draw.paretovariate(0.7)) % 50}" for _ in range(30)), draw.choice(["en", None])) for _ in range(600)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(40)
+    assert sorted(map(tuple, collocations(docs, support=23).collect())) == plain_collocations(rows, 23)
+
+
 def distance_is_one(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
