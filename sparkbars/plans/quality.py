tuned_anomalies: pick the latest row of each bar once for all detectors

Symptom: tuned_anomalies shuffled 58 MB for 11 MB of bars, because each detector and the settings picked the latest rows for themselves.
Evidence: The plan read the bar table and grouped it by bar four times, each time with other columns: 17.6, 9.8, 8.5 and 5.9 MB of shuffle.
Fix: Pick the rows once, write the columns in use as Parquet and start the detectors and the settings from there. No large table is broadcast.
Effect: at 1 GB of input CPU 581 -> 535 s, shuffle 0.62 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 73 -> 71 s, peak JVM execution memory of a task 437 -> 302 MB; at 6 GB of input CPU 2197 -> 1872 s, shuffle 3.74 -> 2.29 GB, spill 0.11 -> 0.09 GB, read 0.99 -> 1.13 GB, longest task 335 -> 322 s, peak JVM execution memory of a task 1344 -> 1143 MB; with hot keys, at 1 GB of input CPU 574 -> 533 s, shuffle 0.62 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 72 -> 73 s, peak JVM execution memory of a task 437 -> 302 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.operators import anomalies, asset_rules, instruments, profiling, tuning, validation
-from sparkbars.plans.common import SERIES, smallest_value, stored_bars, written
+from sparkbars.plans.common import BAR_KEY, SERIES, smallest_value, stored_bars, written
 from sparkbars.session import scratch_path
 from sparkbars.sources.tables import Tables
 
@@ -54,8 +54,12 @@ def detect_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def tuned_anomalies(spark: SparkSession, table_dir: str, settings: tuning.DetectorSettings = tuning.DEFAULT_SETTINGS) -> DataFrame:
-    """Anomalies of every daily series under the settings of its symbol and asset class."""
-    return tuning.tuned_anomalies(_priced_bars(Tables(spark, table_dir)), SERIES, settings)
+    """Anomalies of every daily series under the settings of its symbol and asset class.
+
+    The latest row of each bar is picked once and written, as every detector and the settings start from it with other columns.
+    """
+    bars = _priced_bars(Tables(spark, table_dir)).select(*BAR_KEY, "asset_class", "open", "high", "low", "close", "volume")
+    return tuning.tuned_anomalies(written(bars, scratch_path(spark, "priced-bars")), SERIES, settings)
 
 
 def anomaly_statistics(

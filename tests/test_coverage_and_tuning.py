@@ -7,8 +7,10 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkbars.operators import anomalies, bars, futures, peers, sessions, tuning
+from sparkbars.plans import quality
 
 D, T, H = dt.date, dt.datetime, dt.timedelta(hours=1)
 
@@ -138,3 +140,19 @@ def test_checklist_joins_spellings_of_the_year(spark):
         "ABF24": (False, 1, D(2023, 5, 5), D(2023, 5, 5), False, "unexpected"),
         "XYZ25": (False, 1, D(2024, 1, 1), D(2024, 1, 1), False, "unexpected"),
     }
+
+
+def test_latest_bars_are_picked_once_for_all_detectors(spark, tmp_path):
+    """Landed bars with a corrected row, a row that comes twice, missing closes and volumes, and no asset class."""
+    closes = [100.0 + k % 3 for k in range(40)]
+    closes[20:30] = [100.0] * 10
+    bars = daily(spark, {"A": ("equity", closes, [500 if k == 36 else 90 + k % 5 for k in range(40)]), "B": (None, closes[::-1], [5] * 40)})
+    bars = bars.withColumn("volume", F.when(F.dayofmonth("timestamp") != 3, F.col("volume")))
+    first = bars.withColumns({"seq": F.lit(1), "close": F.col("close") + F.dayofmonth("timestamp")})
+    second = bars.withColumns({"seq": F.lit(2), "close": F.when(F.dayofmonth("timestamp") != 9, F.col("close"))})
+    first.unionByName(second).unionByName(second).write.parquet(f"{tmp_path}/price_bars.parquet")
+    got = quality.tuned_anomalies(spark, str(tmp_path))
+    want = tuning.tuned_anomalies(second.where("close IS NOT NULL"), ["provider", "symbol"])
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r.detector for r in got.collect()} >= {"volume_spike", "stale_price"}
+    assert not [f for f in got.inputFiles() if "price_bars.parquet" in f]
