@@ -35,13 +35,18 @@ def _beam_search(points: np.ndarray, graph: np.ndarray, entry: int, queries: np.
         near = graph[beam[rows, best]]
         fresh = ~seen[rows[:, None], near]
         seen[rows[:, None], near] = True
-        away = norms[near] - 2 * np.matmul(points[near], queries[rows][:, :, None])[:, :, 0]
+        # searches that meet no new point, or none nearer than the last one they hold, keep their points as they are
+        led = fresh.any(axis=1)
+        on, near, fresh = rows[led], near[led], fresh[led]
+        away = norms[near] - 2 * np.matmul(points.take(near, axis=0), queries[on][:, :, None])[:, :, 0]
         away = np.where(fresh, away, np.inf).astype(np.float32)
-        all_far = np.concatenate([far[rows], away], axis=1)
+        led = (away < far[on, -1:]).any(axis=1)
+        on, near, fresh, away = on[led], near[led], fresh[led], away[led]
+        all_far = np.concatenate([far[on], away], axis=1)
         order = np.argsort(all_far, axis=1, kind="stable")[:, :width]
-        far[rows] = np.take_along_axis(all_far, order, axis=1)
-        beam[rows] = np.take_along_axis(np.concatenate([beam[rows], near], axis=1), order, axis=1)
-        done[rows] = np.take_along_axis(np.concatenate([done[rows], ~fresh], axis=1), order, axis=1)
+        far[on] = np.take_along_axis(all_far, order, axis=1)
+        beam[on] = np.take_along_axis(np.concatenate([beam[on], near], axis=1), order, axis=1)
+        done[on] = np.take_along_axis(np.concatenate([done[on], ~fresh], axis=1), order, axis=1)
     beam[np.isinf(far)] = -1
     return beam, far
 
@@ -53,14 +58,17 @@ def _robust_prune(points: np.ndarray, own: np.ndarray, candidates: np.ndarray, d
     the candidates are ignored. Free places hold the point itself.
     """
     out = np.repeat(own[:, None], degree, axis=1)
+    # points with equally many candidates are handled together, so that few free places among them are compared
+    held = (candidates >= 0).sum(axis=1)
+    order = np.argsort(held, kind="stable")
     for first in range(0, len(own), 128):
-        part = slice(first, first + 128)
-        at = np.sort(candidates[part], axis=1)
+        part = order[first : first + 128]
+        at = np.sort(candidates[part], axis=1)[:, -max(1, held[part[-1]]) :]
         valid = (at >= 0) & (at != own[part, None])
         valid[:, 1:] &= at[:, 1:] != at[:, :-1]
-        vectors = points[at]
+        vectors = points.take(at, axis=0)
         norms = np.einsum("bcd,bcd->bc", vectors, vectors)
-        between = norms[:, :, None] + norms[:, None, :] - 2 * np.matmul(vectors, vectors.transpose(0, 2, 1))
+        products = np.matmul(vectors, vectors.transpose(0, 2, 1))
         away = np.einsum("bcd,bcd->bc", delta := vectors - points[own[part]][:, None, :], delta)
         rows = np.arange(len(at))
         for place in range(degree):
@@ -69,8 +77,9 @@ def _robust_prune(points: np.ndarray, own: np.ndarray, candidates: np.ndarray, d
             found = np.isfinite(left[rows, best])
             if not found.any():
                 break
-            out[part][found, place] = at[rows, best][found]
-            valid &= relax * relax * between[rows, best] > away
+            out[part[found], place] = at[rows, best][found]
+            between = norms[rows, best][:, None] + norms - 2 * products[rows, best]
+            valid &= relax * relax * between > away
             valid[rows, best] = False
     return out
 
